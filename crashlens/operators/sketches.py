@@ -1,0 +1,44 @@
+"""One-pass frequent-item sketch (Misra-Gries) over a DataFrame column.
+
+Each task keeps at most ``k`` counters for its rows. When a batch pushes the summary past
+``k`` items, the ``(k + 1)``-th largest counter is subtracted from all counters and the
+non-positive ones dropped. Summaries are mergeable (Agarwal et al., "Mergeable
+Summaries", 2012): summing them per item gives, for every item, an estimate that is never
+above its true count and at most ``N / (k + 1)`` below it, where ``N`` is the number of
+rows. Every item more frequent than ``N / (k + 1)`` therefore survives.
+
+Only ``k`` rows per task reach the shuffle, however many distinct values the column has.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    counts = pd.Series(dtype="int64")
+    for batch in batches:
+        items = batch["item"].dropna()
+        if items.empty:
+            continue
+        counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
+        if len(counts) > k:
+            cut = counts.nlargest(k + 1).iloc[-1]
+            counts = counts[counts > cut] - cut
+    if len(counts):
+        yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
+
+
+def frequent_items(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
+    """Misra-Gries estimates ``item, count_estimate`` for the frequent values of ``col``.
+
+    NULL values are skipped. Estimates are lower bounds within ``N / (k + 1)`` of the true
+    counts; values rarer than that may be missing.
+    """
+    items = df.select(F.col(col).cast("string").alias("item"))
+    partial = items.mapInPandas(lambda it: _summarise(it, k), schema="item string, count long")
+    return partial.groupBy("item").agg(F.sum("count").cast("bigint").alias("count_estimate"))
