@@ -25,14 +25,21 @@ _DASHES = r"[\p{Pd}\x{2212}]"
 _SPACES = r"[\p{IsWhite_Space}\x{00A0}\x{2007}\x{202F}\x{FEFF}]+"
 
 
-def _nfkc_one(value: str) -> str:
-    return value if value.isascii() else unicodedata.normalize("NFKC", value)
+def nfkc_udf():
+    """A pandas UDF giving the Unicode NFKC form of each text; NULL stays NULL.
 
+    Built inside a function so that it is serialised by value and executors need only
+    pandas, not this package.
+    """
 
-@F.pandas_udf(T.StringType())
-def nfkc(texts: pd.Series) -> pd.Series:
-    """Unicode NFKC form of each text; NULL stays NULL."""
-    return texts.map(_nfkc_one, na_action="ignore")
+    def one(value: str) -> str:
+        return value if value.isascii() else unicodedata.normalize("NFKC", value)
+
+    @F.pandas_udf(T.StringType())
+    def nfkc(texts: pd.Series) -> pd.Series:
+        return texts.map(one, na_action="ignore")
+
+    return nfkc
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -44,7 +51,7 @@ def normalise_text(col: Column | str, compatibility: bool = True) -> Column:
     """Normalised free text as described in the module docstring; NULL when empty."""
     c = F.col(col) if isinstance(col, str) else col
     if compatibility:
-        c = nfkc(c)
+        c = nfkc_udf()(c)
     c = F.upper(collapse_spaces(F.regexp_replace(c, _DASHES, "-")))
     return F.when(c != "", c)
 

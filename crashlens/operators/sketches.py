@@ -19,18 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarise(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    for batch in batches:
-        items = batch["item"].dropna()
-        if items.empty:
-            continue
-        counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    if len(counts):
-        yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
+def _summariser(k: int):
+    """The per-task Misra-Gries step, built as a closure so it is serialised by value."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            items = batch["item"].dropna()
+            if items.empty:
+                continue
+            counts = counts.add(items.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        if len(counts):
+            yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
+
+    return summarise
 
 
 def frequent_items(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
@@ -40,5 +45,5 @@ def frequent_items(df: DataFrame, col: str, k: int = 2000) -> DataFrame:
     counts; values rarer than that may be missing.
     """
     items = df.select(F.col(col).cast("string").alias("item"))
-    partial = items.mapInPandas(lambda it: _summarise(it, k), schema="item string, count long")
+    partial = items.mapInPandas(_summariser(k), schema="item string, count long")
     return partial.groupBy("item").agg(F.sum("count").cast("bigint").alias("count_estimate"))
