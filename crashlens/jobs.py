@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import crash_reports as cr
 from crashlens.plans import fixed_questions as fq
 from crashlens.plans import free_text as ft
+from crashlens.plans import hotspots, models, networks
 from crashlens.plans import licences as lc
 from crashlens.plans import persons as pp
 from crashlens.plans import quality as qa
@@ -351,3 +352,25 @@ def crash_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "crash_profile_table")
     crash_profiles(t.crashes, t.units, t.primary_person, t.charges).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def shared_vin_crash_components(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.shared_vin_crash_components(_tables(spark, folder).units)
+
+
+def crash_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.crash_hotspot_clusters(_tables(spark, folder).crashes)
+
+
+def fatality_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on crashes before 2023, save the pipeline below the shared folder, score 2023."""
+    t = _tables(spark, folder)
+    path = job_folder(spark, "fatality_risk_model") + "/model"
+    return models.fatality_risk_model(t.units, t.primary_person, t.crashes, path)
+
+
+def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on even crash numbers, save the pipeline below the shared folder, score odd ones."""
+    t = _tables(spark, folder)
+    path = job_folder(spark, "injury_severity_model") + "/model"
+    return models.injury_severity_model(t.primary_person, t.units, t.crashes, path)

@@ -205,3 +205,20 @@ SELECT 'OWNR_ZIP', count(*)::BIGINT, count(*) FILTER (WHERE z IS NULL)::BIGINT,
 FROM (SELECT OWNR_ZIP AS z, coalesce(regexp_matches(OWNR_ZIP, '^[0-9]{5}$') AND OWNR_ZIP <> '00000', false) AS v
       FROM units)
 """
+
+DEDUPE_REPEATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_in, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS rows_out, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS rows_removed FROM {t}"
+    for t in ("crashes",) + CHILD_TABLES
+)
+
+_BAD = (
+    r"((DEATH_CNT IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(DEATH_CNT, '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT) IS NULL)"
+    r" OR (TOT_INJRY_CNT IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(TOT_INJRY_CNT, '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT) IS NULL))"
+)
+QUARANTINE_BAD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_in, count(*) FILTER (WHERE NOT {_BAD})::BIGINT AS rows_clean, "
+    f"count(*) FILTER (WHERE {_BAD})::BIGINT AS rows_quarantined FROM {t}"
+    for t in ("units", "primary_person", "crashes")
+)

@@ -108,3 +108,38 @@ def run_fixed_questions(
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names), composed from the
+# reference SQL of the ten questions.
+def _report_sql() -> str:
+    from crashlens.plans import fixed_questions as fq
+
+    parts = []
+    for name in QUESTIONS:
+        sql = getattr(fq, name.upper() + "_SQL")
+        if name in _COUNTS:
+            cols = f"NULL::INT, NULL::VARCHAR, NULL::VARCHAR, {_COUNTS[name]}::BIGINT"
+        elif name in _RANKED:
+            label, measure = _RANKED[name]
+            cols = f"rank::INT, NULL::VARCHAR, {label}::VARCHAR, {measure}::BIGINT"
+        elif name == "leading_non_female_state":
+            cols = "1::INT, NULL::VARCHAR, state::VARCHAR, match_count::BIGINT"
+        else:
+            cols = "NULL::INT, body_style::VARCHAR, ethnicity::VARCHAR, match_count::BIGINT"
+        parts.append(f"SELECT '{name}' AS analysis, {cols} FROM ({sql})")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT analysis, col1 AS rank, col2 AS group_key, col3 AS label, col4 AS measure FROM ({body}) t(analysis, col1, col2, col3, col4)"
+
+
+def _batch_sql() -> str:
+    from crashlens.plans import fixed_questions as fq
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS analysis, count(*)::BIGINT AS rows_written FROM ({getattr(fq, name.upper() + '_SQL')})"
+        for name in QUESTIONS
+    )
+
+
+ANALYSIS_REPORT_SQL = _report_sql()
+FIXED_QUESTIONS_BATCH_SQL = _batch_sql()

@@ -145,3 +145,9 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names): the row counts.
+LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in BATCH_INPUTS
+)
