@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import above_zero, is_integer_text, whole_number
@@ -210,15 +210,22 @@ def insured_severe_damage_crashes(
     return insured.join(nothing_damaged, "CRASH_ID", "left_semi").agg(F.count(F.lit(1)).alias("crash_count"))
 
 
-def commonest_values(df: DataFrame, col: str, k: int, where=None) -> DataFrame:
-    """The ``k`` most frequent values of ``col`` (NULL a group), ties by value, NULL last.
+def commonest_states_and_colours(
+    units: DataFrame, n_states: int, n_colours: int
+) -> tuple[DataFrame, DataFrame]:
+    """The commonest plate states (not integers) and colours (not NA or NULL).
 
-    At most ``k`` rows, so the result is safe to broadcast.
+    Both lists come from one count of units per (state, colour), a table bounded by the two
+    code lists, so ``units`` is scanned once for both. Each list is ``limit``-bounded.
     """
-    if where is not None:
-        df = df.where(where)
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(col).asc_nulls_last()).limit(k).select(col)
+    state, colour = F.col("VEH_LIC_STATE_ID"), F.col("VEH_COLOR_ID")
+    pairs = units.groupBy("VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("_n"))
+
+    def top(col: Column, keep: Column, k: int) -> DataFrame:
+        counts = pairs.groupBy(col).agg(F.sum(F.when(keep, F.col("_n"))).alias("_k"))
+        return counts.where(F.col("_k").isNotNull()).orderBy(F.col("_k").desc(), col.asc_nulls_last()).limit(k).select(col)
+
+    return top(state, ~is_integer_text(state), n_states), top(colour, colour != "NA", n_colours)
 
 
 def speeding_makes(
@@ -238,9 +245,7 @@ def speeding_makes(
     States that read as integers are not states; NULL may take a place among the
     commonest states but never matches. Makes NA and NULL are ranked like any other.
     """
-    state, colour = F.col("VEH_LIC_STATE_ID"), F.col("VEH_COLOR_ID")
-    states = commonest_values(units, "VEH_LIC_STATE_ID", n_states, where=~is_integer_text(state))
-    colours = commonest_values(units, "VEH_COLOR_ID", n_colours, where=colour != "NA")
+    states, colours = commonest_states_and_colours(units, n_states, n_colours)
     eligible = units.join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi").join(
         F.broadcast(colours), "VEH_COLOR_ID", "left_semi"
     )
