@@ -81,9 +81,11 @@ def licensed_hit_and_run_vehicles(
 
     All NULL VINs together count as one value, as ``SELECT DISTINCT`` treats them.
     """
-    licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*licence_types)).select("CRASH_ID")
+    licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*licence_types)).select("CRASH_ID").distinct()
     vins = (
         units.where(F.col("VEH_HNR_FL") == "Y")
+        .select("CRASH_ID", "VIN")
+        .distinct()
         .join(licensed, "CRASH_ID", "left_semi")
         .select("VIN")
         .distinct()
@@ -206,7 +208,7 @@ def insured_severe_damage_crashes(
         .select("CRASH_ID")
         .distinct()
     )
-    nothing_damaged = damages.where(F.col("DAMAGED_PROPERTY") == no_damage).select("CRASH_ID")
+    nothing_damaged = damages.where(F.col("DAMAGED_PROPERTY") == no_damage).select("CRASH_ID").distinct()
     return insured.join(nothing_damaged, "CRASH_ID", "left_semi").agg(F.count(F.lit(1)).alias("crash_count"))
 
 

@@ -66,12 +66,17 @@ def speeding_charges_by_licence_state(charges: DataFrame, persons: DataFrame, te
 
     A charge without a matching person has a NULL state.
     """
-    speeding = charges.distinct().where(F.upper(F.col("CHARGE")).contains(text.upper()))
+    key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    per_person = (
+        charges.distinct()
+        .where(F.upper(F.col("CHARGE")).contains(text.upper()))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     states = distinct_persons(persons, "DRVR_LIC_STATE_ID")
-    matched = speeding.join(states, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left")
+    matched = per_person.join(states, key, "left")
     return matched.groupBy(F.col("DRVR_LIC_STATE_ID").alias("licence_state")).agg(
-        F.count(F.lit(1)).alias("charge_count"),
-        F.count_distinct("CRASH_ID", "UNIT_NBR", "PRSN_NBR").alias("persons"),
+        F.sum("n").cast("bigint").alias("charge_count"), F.count(F.lit(1)).alias("persons")
     )
 
 

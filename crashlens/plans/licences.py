@@ -43,7 +43,9 @@ def commercial_driver_endorsement_gaps(persons: DataFrame, endorsements: DataFra
     drivers = (
         persons.where(F.col("DRVR_LIC_TYPE_ID") == COMMERCIAL).select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct()
     )
-    endorsed = endorsements.where(F.col("DRVR_LIC_ENDORS_ID").startswith(prefix)).select("CRASH_ID", "UNIT_NBR")
+    endorsed = (
+        endorsements.where(F.col("DRVR_LIC_ENDORS_ID").startswith(prefix)).select("CRASH_ID", "UNIT_NBR").distinct()
+    )
     return drivers.join(endorsed, ["CRASH_ID", "UNIT_NBR"], "left_anti")
 
 

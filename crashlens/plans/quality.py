@@ -99,10 +99,12 @@ def orphan_child_rows(crashes: DataFrame, children: Mapping[str, DataFrame]) ->
     known = crashes.select("CRASH_ID").distinct()
     parts = []
     for name, df in children.items():
-        orphans = df.select("CRASH_ID").join(known, "CRASH_ID", "left_anti")
+        per_crash = df.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_crash.join(known, "CRASH_ID", "left_anti")
         parts.append(
             orphans.agg(
-                F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("CRASH_ID").alias("orphan_crashes")
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count(F.lit(1)).alias("orphan_crashes"),
             ).select(F.lit(name).alias("table_name"), "orphan_rows", "orphan_crashes")
         )
     return _union(parts)
@@ -127,19 +129,22 @@ def referential_checks(units: DataFrame, persons: DataFrame, charges: DataFrame)
     """Person rows without their unit; charge rows without their person (NULL keys never match)."""
     unit_keys = units.select("CRASH_ID", "UNIT_NBR").distinct()
     person_keys = persons.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").distinct()
+    unit_key, person_key = ["CRASH_ID", "UNIT_NBR"], ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+
+    def tally(df: DataFrame, key: list[str]) -> DataFrame:
+        return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+
+    # Rows are tallied per key before the anti-joins; a NULL key part never matches.
     checks = {
-        "persons_without_unit": persons.select("CRASH_ID", "UNIT_NBR").join(
-            unit_keys, ["CRASH_ID", "UNIT_NBR"], "left_anti"
-        ),
-        "charges_without_person": charges.select("CRASH_ID", "UNIT_NBR", "PRSN_NBR").join(
-            person_keys, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"], "left_anti"
-        ),
+        "persons_without_unit": tally(persons, unit_key).join(unit_keys, unit_key, "left_anti"),
+        "charges_without_person": tally(charges, person_key).join(person_keys, person_key, "left_anti"),
     }
     return _union(
         [
-            bad.agg(F.count(F.lit(1)).alias("bad_rows"), F.count_distinct("CRASH_ID").alias("bad_crashes")).select(
-                F.lit(name).alias("check_name"), "bad_rows", "bad_crashes"
-            )
+            bad.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows"),
+                F.count_distinct("CRASH_ID").alias("bad_crashes"),
+            ).select(F.lit(name).alias("check_name"), "bad_rows", "bad_crashes")
             for name, bad in checks.items()
         ]
     )

@@ -110,12 +110,18 @@ def vehicle_age_distribution(units: DataFrame, crashes: DataFrame) -> DataFrame:
         "CRASH_ID", F.year("CRASH_TS").alias("crash_year")
     )
     model = F.regexp_extract(F.col("VEH_MOD_YEAR"), r"^\s*([0-9]{4})\s*$", 1)
-    rows = distinct_units(units, "VEH_MOD_YEAR", "DEATH_CNT").join(years, "CRASH_ID", "left")
-    model_year = F.when(model != "", model.cast("int"))
-    usable = model_year.between(F.lit(1900), F.col("crash_year") + 1)
-    age = F.when(usable, F.col("crash_year") - model_year).cast("int")
+    # Tally units per crash and model year before meeting the crash year, so a crash with
+    # very many units joins as a few rows.
+    tallies = (
+        distinct_units(units, "VEH_MOD_YEAR", "DEATH_CNT")
+        .groupBy("CRASH_ID", F.when(model != "", model.cast("int")).alias("model_year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(above_zero("DEATH_CNT")).alias("f"))
+    )
+    rows = tallies.join(years, "CRASH_ID", "left")
+    usable = F.col("model_year").between(F.lit(1900), F.col("crash_year") + 1)
+    age = F.when(usable, F.col("crash_year") - F.col("model_year")).cast("int")
     return rows.groupBy(age.alias("vehicle_age")).agg(
-        F.count(F.lit(1)).alias("unit_count"), F.count_if(above_zero("DEATH_CNT")).alias("fatal_units")
+        F.sum("n").cast("bigint").alias("unit_count"), F.sum("f").cast("bigint").alias("fatal_units")
     )
 
 

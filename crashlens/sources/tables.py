@@ -36,6 +36,14 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 FORMATS = ("parquet", "csv", "json", "orc")
+# Self-describing formats whose inferred schema is remembered per path for the process.
+_SCHEMA_FORMATS = ("parquet", "orc")
+_schemas: dict[tuple[str, str], object] = {}
+
+
+def forget_schemas() -> None:
+    """Drop remembered schemas, for tables whose columns changed since they were first read."""
+    _schemas.clear()
 
 
 class InputError(ValueError):
@@ -67,10 +75,14 @@ def read_table(
             .option("multiLine", True)
             .option("escape", '"')
         )
+    known = _schemas.get((fmt, path)) if fmt in _SCHEMA_FORMATS else None
     try:
-        df = reader.load(path)
+        # A remembered schema skips footer inference; the files are still listed each time.
+        df = (reader.schema(known) if known is not None else reader).load(path)
     except AnalysisException as exc:
         raise InputError(f"input {label!r} cannot be read from {path}: {exc}") from exc
+    if fmt in _SCHEMA_FORMATS and known is None:
+        _schemas[(fmt, path)] = df.schema
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise InputError(f"input {label!r} lacks required column(s) {', '.join(missing)}")
