@@ -57,3 +57,17 @@ def competition_rank(df: DataFrame, measure: str, rank: str = "rank", dense: boo
     else:
         ranked = hist.withColumn(rank, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
     return df.join(ranked.select(measure, rank), measure, "left")
+
+
+def ranked_list(ranked: DataFrame, key: str, rank: str = "rank", name: str | None = None) -> DataFrame:
+    """One row: the ``key`` values of a bounded ranking as an array in ``rank`` order.
+
+    For answers already cut to a few rows (top-k), never for a whole table.
+    """
+    entries = F.sort_array(F.collect_list(F.struct(F.col(rank), F.col(key))))
+    return ranked.agg(F.transform(entries, lambda e: e[key]).alias(name or f"{key}_list"))
+
+
+def keyed_map(df: DataFrame, key: str, value: str, name: str = "map") -> DataFrame:
+    """One row: a map from ``key`` to ``value`` over a bounded answer (one row per key)."""
+    return df.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.col(key), F.col(value))))).alias(name))

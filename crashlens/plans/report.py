@@ -143,3 +143,27 @@ def _batch_sql() -> str:
 
 ANALYSIS_REPORT_SQL = _report_sql()
 FIXED_QUESTIONS_BATCH_SQL = _batch_sql()
+
+
+def answer_values(answers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per question with its whole answer as one text value, in the shapes the
+    original batch reported: the number for counts, a JSON list of keys in rank order for
+    rankings, the leading state (NULL when none), and a JSON style-to-ethnicity object."""
+    from crashlens.operators.ranking import keyed_map, ranked_list
+
+    parts = []
+    for name in QUESTIONS:
+        df = answers[name]
+        if name in _COUNTS:
+            value = df.select(F.col(_COUNTS[name]).cast("string").alias("value"))
+        elif name in _RANKED:
+            value = ranked_list(df, _RANKED[name][0], name="v").select(F.to_json("v").alias("value"))
+        elif name == "leading_non_female_state":
+            value = df.agg(F.first("state").alias("value"))
+        else:
+            value = keyed_map(df, "body_style", "ethnicity", "v").select(F.to_json("v").alias("value"))
+        parts.append(value.select(F.lit(name).alias("analysis"), "value"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -192,3 +192,20 @@ def test_answers_do_not_depend_on_partitioning(spark, data_root):
     base = sorted(tuple(r) for r in fq.leading_ethnicity_by_style(u, p).collect())
     shuffled = sorted(tuple(r) for r in fq.leading_ethnicity_by_style(u.repartition(7), p.repartition(3, "PRSN_NBR")).collect())
     assert base == shuffled
+
+
+def test_answer_values_keep_the_original_shapes(spark, data_root):
+    from crashlens.plans.report import answer_values
+    from crashlens.sources.tables import CrashTables
+
+    t = CrashTables(spark, str(data_root / "sf0.001"))
+    answers = fq.all_answers(t)
+    values = {r["analysis"]: r["value"] for r in answer_values(answers).collect()}
+    import json
+
+    makes = [r["make"] for r in answers["fatal_no_airbag_makes"].orderBy("rank").collect()]
+    assert json.loads(values["fatal_no_airbag_makes"]) == makes
+    assert int(values["two_wheeler_units"]) == one(answers["two_wheeler_units"])
+    leaders = {r["body_style"]: r["ethnicity"] for r in answers["leading_ethnicity_by_style"].collect()}
+    assert json.loads(values["leading_ethnicity_by_style"]) == leaders
+    assert values["leading_non_female_state"] == answers["leading_non_female_state"].first()["state"]
