@@ -4,9 +4,11 @@ A crash may be reported several times: amendments carry a higher ``RPT_VERSION``
 equal in ``(CRASH_ID, RPT_VERSION)`` are identical copies. The current report is the row
 with the highest version, whatever order the rows arrived in.
 
-The reduction is one hash-partitioned aggregation on ``CRASH_ID`` with ``max_by``: each map
-task keeps one candidate row per crash before the shuffle, so a crash with many amendments
-or copies never sends more than one row per task across the network.
+The reduction stays on hash-based operators: the highest version per crash is a hash
+aggregation over two fixed-width columns (partially aggregated before its shuffle); the
+report rows are then shuffled once by ``CRASH_ID`` and matched to it with a shuffled hash
+join that reuses the aggregate's partitioning, and identical copies collapse in a hash
+distinct that needs no further exchange. No step sorts the report rows.
 """
 
 from __future__ import annotations
@@ -33,12 +35,15 @@ def latest_reports(
     pruned. With ``count_versions``, adds ``n_versions``: distinct versions seen.
     """
     cols = [c for c in (columns if columns is not None else crashes.columns) if c not in (key, version)]
-    payload = F.struct(*(F.col(c) for c in [version, *cols]))
-    aggs = [F.max_by(payload, F.col(version)).alias("_latest")]
+    aggs = [F.max(version).alias("_top")]
     if count_versions:
         aggs.append(F.count_distinct(F.col(version)).cast("int").alias("n_versions"))
-    out = crashes.groupBy(key).agg(*aggs)
-    select = [F.col(key), *(F.col(f"_latest.{c}").alias(c) for c in [version, *cols])]
-    if count_versions:
-        select.append(F.col("n_versions"))
-    return out.select(*select)
+    top = crashes.groupBy(key).agg(*aggs)
+    rows = crashes.select(key, version, *cols)
+    current = (
+        rows.join(top.hint("shuffle_hash"), key)
+        .where(F.col(version) == F.col("_top"))
+        .drop("_top")
+        .distinct()
+    )
+    return current.select(key, version, *cols, *(["n_versions"] if count_versions else []))
