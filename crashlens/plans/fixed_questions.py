@@ -1,8 +1,8 @@
 """The ten fixed questions of the crash-analysis batch.
 
-Each function takes the input DataFrames and returns a small lazy DataFrame. Hard-coded
-choices of the original questions (gender, licence spellings, thresholds, k) are keyword
-arguments with those values as defaults.
+Each function takes the input DataFrames and returns a small lazy DataFrame. The fixed
+choices of each question (gender, licence spellings, thresholds, k) are keyword arguments
+whose defaults give the standard answers.
 
 Questions over "pairs" count the rows of ``units`` inner-joined to ``primary_person`` on
 ``CRASH_ID`` -- every vehicle with every person of its crash, repeated rows multiplying.
@@ -28,8 +28,8 @@ PLACEHOLDER_ETHNICITIES = ("NA", "UNKNOWN", "OTHER")
 CAR_STYLES = ("PASSENGER CAR, 4-DOOR", "PASSENGER CAR, 2-DOOR", "SPORT UTILITY VEHICLE")
 # Damage-scale labels that are not a damage rating.
 NON_RATINGS = ("NA", "NO DAMAGE", "INVALID VALUE")
-# Licence types of the hit-and-run question, spelled as in the original question
-# (the underscore spelling leaves ordinary licences out); the speeding question uses a space.
+# Licence types of the hit-and-run question: its standard answer matches DRIVER_LICENSE with
+# an underscore, which leaves ordinary licences out; the speeding question uses a space.
 HIT_AND_RUN_LICENCES = ("DRIVER_LICENSE", "COMMERCIAL DRIVER LIC.")
 SPEEDING_LICENCES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 

@@ -122,7 +122,7 @@ def property_damage_frequency(damages: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names); the tests compare
-# the Spark plans above with it. DuckDB has no NFKC function, so the reference spells out
+# the Spark plans above with it. DuckDB has no NFKC function, so this SQL spells out
 # the compatibility characters that occur in charge text (no-break space) next to dashes.
 _NORM = (
     r"NULLIF(upper(trim(regexp_replace(regexp_replace({0}, '[\x{{2010}}-\x{{2015}}\x{{2212}}\x{{FE58}}\x{{FE63}}\x{{FF0D}}]', '-', 'g'),"

@@ -146,9 +146,9 @@ FIXED_QUESTIONS_BATCH_SQL = _batch_sql()
 
 
 def answer_values(answers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per question with its whole answer as one text value, in the shapes the
-    original batch reported: the number for counts, a JSON list of keys in rank order for
-    rankings, the leading state (NULL when none), and a JSON style-to-ethnicity object."""
+    """One row per question with its whole answer as one text value: the number for
+    counts, a JSON list of keys in rank order for rankings, the leading state (NULL when
+    none), and a JSON style-to-ethnicity object for the per-style leaders."""
     from crashlens.operators.ranking import keyed_map, ranked_list
 
     parts = []

@@ -194,7 +194,7 @@ def test_answers_do_not_depend_on_partitioning(spark, data_root):
     assert base == shuffled
 
 
-def test_answer_values_keep_the_original_shapes(spark, data_root):
+def test_answer_values_keep_their_shapes(spark, data_root):
     from crashlens.plans.report import answer_values
     from crashlens.sources.tables import CrashTables
 
