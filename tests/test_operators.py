@@ -157,3 +157,22 @@ def test_approx_age_quartiles_within_one_percent_of_rank(spark, data_root):
             hi = sum(1 for x in values if x <= v) - 1
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_hot_crash_pairs_are_counted_not_built(spark):
+    # One made-up pile-up holds most rows: 3,000 units and 2,000 persons, 6 million pairs.
+    units = spark.range(3000).select(F.lit(7).cast("long").alias("CRASH_ID"), (F.col("id") % 3).cast("string").alias("make"))
+    persons = spark.range(2000).select(F.lit(7).cast("long").alias("CRASH_ID"))
+    others = spark.range(10).select((F.col("id") + 100).alias("CRASH_ID"), F.lit("0").alias("make"))
+    sides = [crash_counts(units.unionByName(others), by=["make"]), crash_counts(persons)]
+    got = {r["make"]: r["match_count"] for r in joined_row_counts(sides, by=["make"]).collect()}
+    assert got == {"0": 1000 * 2000, "1": 1000 * 2000, "2": 1000 * 2000}
+    plan = joined_row_counts(sides, by=["make"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and plan.index("Aggregate") < plan.index("Join Inner")
+
+
+def test_current_version_of_a_crash_with_many_copies(spark):
+    rows = [(1, 1, "old")] * 500 + [(1, 2, "new")] * 500 + [(2, 1, "only")]
+    df = spark.createDataFrame(rows, "CRASH_ID long, RPT_VERSION int, v string").repartition(8)
+    got = sorted(tuple(r) for r in latest_reports(df, ["v"], count_versions=True).collect())
+    assert got == [(1, 2, "new", 2), (2, 1, "only", 1)]
