@@ -27,3 +27,28 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_top_lists_are_broadcast(spark, data_root):
     plan = plan_text(jobs.speeding_makes(spark, str(data_root / "sf0.001")))
     assert "BroadcastExchange" in plan
+
+
+WRITING_OR_ITERATIVE = {
+    "fixed_questions_batch", "dedupe_repeated_rows", "quarantine_bad_counts", "crash_profile_table",
+    "shared_vin_crash_components", "crash_hotspot_clusters", "fatality_risk_model", "injury_severity_model",
+}
+# Charge text needs Unicode NFKC, which runs as an Arrow-batched pandas UDF.
+PYTHON_ALLOWED = {"charge_category_counts", "charge_text_frequency", "approx_top_charge_texts"}
+
+
+def _job_names():
+    import inspect
+
+    return sorted(
+        n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+        if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITING_OR_ITERATIVE
+    )
+
+
+@pytest.mark.parametrize("name", _job_names())
+def test_no_cartesian_plans_and_python_only_where_needed(spark, data_root, name):
+    plan = plan_text(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    if name not in PYTHON_ALLOWED:
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
