@@ -14,13 +14,9 @@ from crashlens.operators.versions import latest_reports
 NOT_FACTORS = ("NA", "NONE")
 
 
-def _unit_keys(units: DataFrame) -> DataFrame:
-    return units.select("CRASH_ID", "UNIT_NBR").distinct()
-
-
 def units_per_crash(units: DataFrame) -> DataFrame:
     """Distinct ``UNIT_NBR`` per ``CRASH_ID`` (repeated rows count once)."""
-    return _unit_keys(units).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("unit_count"))
+    return distinct_units(units).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("unit_count"))
 
 
 def units_per_crash_histogram(units: DataFrame) -> DataFrame:
@@ -38,7 +34,7 @@ def pileup_crashes(units: DataFrame, crashes: DataFrame, min_units: int = 10) ->
         distinct_units(units, "DEATH_CNT")
         .groupBy("CRASH_ID")
         .agg(
-            F.count_distinct("UNIT_NBR").alias("unit_count"),
+            F.count(F.lit(1)).alias("unit_count"),
             F.coalesce(F.sum(whole_number("DEATH_CNT")), F.lit(0)).cast("bigint").alias("deaths"),
         )
         .where(F.col("unit_count") >= min_units)

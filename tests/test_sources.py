@@ -88,3 +88,12 @@ def test_quoted_empty_text_reads_as_null(spark, scratch):
     path = write_text(f"{scratch}/t.csv", 'CRASH_ID,CHARGE\n1,\n2,""\n3," "\n')
     rows = [tuple(r) for r in read_table(spark, path, "csv").orderBy("CRASH_ID").collect()]
     assert rows == [("1", None), ("2", None), ("3", " ")]
+
+
+def test_command_line_batch_and_query(spark, data_root, scratch, capsys):
+    from crashlens.__main__ import main
+
+    assert main(["batch", "--inputs", str(data_root / "sf0.001"), "--output", f"{scratch}/answers"]) == 0
+    assert spark.read.parquet(f"{scratch}/answers/speeding_makes").count() == 5
+    assert main(["query", "two_wheeler_units", "--inputs", str(data_root / "sf0.001")]) == 0
+    assert "unit_count" in capsys.readouterr().out
