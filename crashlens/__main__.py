@@ -47,8 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"crashlens-{args.command}").getOrCreate()
     try:
         if args.command == "batch":
-            ext = "csv" if args.input_format == "csv" else args.input_format
-            paths = folder_paths(args.inputs, BATCH_INPUTS, ext)
+            paths = folder_paths(args.inputs, BATCH_INPUTS, args.input_format)
             run_fixed_questions(spark, paths, args.output, args.input_format, args.output_format).show(truncate=False)
         else:
             getattr(jobs, args.name)(spark, args.inputs).show(args.rows, truncate=False)
