@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +39,9 @@ def nfkc_udf():
     def nfkc(texts: pd.Series) -> pd.Series:
         return texts.map(one, na_action="ignore")
 
-    return nfkc
+    # The result depends only on the input; the flag stops the optimizer from copying the
+    # Python call into pushed-down filters, so each row crosses to Python once.
+    return nfkc.asNondeterministic()
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -48,14 +50,40 @@ def collapse_spaces(col: Column) -> Column:
 
 
 def normalise_text(col: Column | str, compatibility: bool = True) -> Column:
-    """Normalised free text as described in the module docstring; NULL when empty."""
+    """Normalised free text as described in the module docstring; NULL when empty.
+
+    Used inside one expression the UDF may be evaluated more than once per row; prefer
+    :func:`with_normalised_text`, which evaluates it once.
+    """
     c = F.col(col) if isinstance(col, str) else col
     if compatibility:
         c = nfkc_udf()(c)
+    return _finish(c)
+
+
+def _finish(c: Column) -> Column:
     c = F.upper(collapse_spaces(F.regexp_replace(c, _DASHES, "-")))
     return F.when(c != "", c)
 
 
+def with_normalised_text(df: DataFrame, col: str, name: str) -> DataFrame:
+    """``df`` with column ``name``: the normalised text of ``col``.
+
+    Pure-ASCII text (nearly all of it) is already in NFKC form, so those rows are normalised
+    entirely in the JVM; only rows holding other characters pass through the Python UDF,
+    once each. The two row sets are disjoint and their union is the whole input.
+    """
+    ascii_only = F.coalesce(~F.col(col).rlike(r"[^\x00-\x7F]"), F.lit(True))
+    plain = df.where(ascii_only).withColumn(name, _finish(F.col(col)))
+    other = (
+        df.where(~ascii_only)
+        .withColumn("_nfkc", nfkc_udf()(F.col(col)))
+        .withColumn(name, _finish(F.col("_nfkc")))
+        .drop("_nfkc")
+    )
+    return plain.unionByName(other)
+
+
 def normalise_spacing(col: Column | str) -> Column:
     """White-space runs as one space, trimmed, upper-cased; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.text import normalise_spacing, normalise_text
+from crashlens.functions.text import normalise_spacing, with_normalised_text
 from crashlens.operators.ranking import top_k
 from crashlens.operators.rows import distinct_persons, distinct_units
 from crashlens.operators.sketches import frequent_items
@@ -34,7 +34,7 @@ def charge_category(text: Column, categories=CHARGE_CATEGORIES) -> Column:
 
 def charge_category_counts(charges: DataFrame) -> DataFrame:
     """Distinct charge rows and distinct charged persons per charge category."""
-    rows = charges.distinct().withColumn("category", charge_category(normalise_text("CHARGE")))
+    rows = with_normalised_text(charges.distinct(), "CHARGE", "_text").withColumn("category", charge_category(F.col("_text")))
     return rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("charge_count"),
         F.count_distinct("CRASH_ID", "UNIT_NBR", "PRSN_NBR").alias("persons"),
@@ -43,7 +43,7 @@ def charge_category_counts(charges: DataFrame) -> DataFrame:
 
 def charge_text_frequency(charges: DataFrame) -> DataFrame:
     """Every normalised charge text with its row count (repeats included) and crash count."""
-    texts = charges.select("CRASH_ID", normalise_text("CHARGE").alias("charge")).where(F.col("charge").isNotNull())
+    texts = with_normalised_text(charges.select("CRASH_ID", "CHARGE"), "CHARGE", "charge").where(F.col("charge").isNotNull())
     return texts.groupBy("charge").agg(
         F.count(F.lit(1)).alias("charge_count"), F.count_distinct("CRASH_ID").alias("crash_count")
     )
@@ -55,7 +55,7 @@ def approx_top_charge_texts(charges: DataFrame, n: int = 20, counters: int = 200
     Misra-Gries with ``counters`` counters per task: estimates are within
     ``N / (counters + 1)`` below the truth, so every text above ``N / n`` is listed.
     """
-    texts = charges.select(normalise_text("CHARGE").alias("charge"))
+    texts = with_normalised_text(charges.select("CHARGE"), "CHARGE", "charge")
     estimates = frequent_items(texts, "charge", counters)
     ranked = top_k(estimates, [F.col("count_estimate").desc(), F.col("item").asc()], n)
     return ranked.select(F.col("item").alias("charge"), "count_estimate")
