@@ -209,3 +209,20 @@ def test_answer_values_keep_their_shapes(spark, data_root):
     leaders = {r["body_style"]: r["ethnicity"] for r in answers["leading_ethnicity_by_style"].collect()}
     assert json.loads(values["leading_ethnicity_by_style"]) == leaders
     assert values["leading_non_female_state"] == answers["leading_non_female_state"].first()["state"]
+
+
+def test_report_is_invariant_to_ansi_mode_and_partitioning(spark, data_root):
+    from crashlens.plans.report import analysis_report
+    from tests.conftest import rows_of
+
+    folder = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.001"
+    names = ("units", "primary_person", "charges", "damages")
+    tables = {n: spark.read.parquet(str(folder / f"{n}.parquet")) for n in names}
+    base = rows_of(analysis_report(fq.all_answers(tables)))
+    shuffled = {n: df.orderBy(F.rand(seed=3)).repartition(11) for n, df in tables.items()}
+    assert rows_of(analysis_report(fq.all_answers(shuffled))) == base
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert rows_of(analysis_report(fq.all_answers(tables))) == base
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
