@@ -40,9 +40,11 @@ def latest_reports(
         aggs.append(F.count_distinct(F.col(version)).cast("int").alias("n_versions"))
     top = crashes.groupBy(key).agg(*aggs)
     rows = crashes.select(key, version, *cols)
+    # ``>=`` (equal to the maximum) keeps the join on ``key`` alone, so the aggregate's
+    # partitioning is reused and the distinct needs no further exchange.
     current = (
         rows.join(top.hint("shuffle_hash"), key)
-        .where(F.col(version) == F.col("_top"))
+        .where(F.col(version) >= F.col("_top"))
         .drop("_top")
         .distinct()
     )
