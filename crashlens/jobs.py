@@ -18,6 +18,7 @@ from crashlens.plans import persons as pp
 from crashlens.plans import quality as qa
 from crashlens.plans import vehicles as vh
 from crashlens.plans.profiles import crash_profiles
+from crashlens.operators.pairs import OWN_UNIT
 from crashlens.plans.report import analysis_report, run_fixed_questions
 from crashlens.session import job_folder
 from crashlens.sources.tables import BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
@@ -76,6 +77,12 @@ def speeding_makes(spark: SparkSession, folder: str) -> DataFrame:
     return fq.speeding_makes(t.charges, t.primary_person, t.units)
 
 
+def own_unit_fatal_no_airbag_makes(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five makes among vehicles whose own persons died with the airbag not deployed."""
+    t = _tables(spark, folder)
+    return fq.fatal_no_airbag_makes(t.units, t.primary_person, pair_key=OWN_UNIT)
+
+
 def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis_report(fq.all_answers(_tables(spark, folder)))
 

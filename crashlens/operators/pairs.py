@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY = "CRASH_ID"
+KEY = ("CRASH_ID",)
+# Pair each vehicle only with its own persons instead of every person of its crash.
+OWN_UNIT = ("CRASH_ID", "UNIT_NBR")
 
 
 def crash_counts(
@@ -27,27 +29,28 @@ def crash_counts(
     by: Sequence[str | Column] = (),
     where: Column | None = None,
     name: str = "n",
-    key: str = KEY,
+    key: Sequence[str] = KEY,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Rows (or the sum of ``weight``) per ``key`` and grouping columns, after ``where``."""
+    """Rows (or the sum of ``weight``) per join ``key`` and grouping columns, after ``where``."""
     if where is not None:
         df = df.where(where)
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return df.groupBy(key, *by).agg(measure.alias(name))
+    return df.groupBy(*key, *by).agg(measure.alias(name))
 
 
 def joined_row_counts(
     sides: Sequence[DataFrame],
     by: Sequence[str],
     name: str = "match_count",
-    key: str = KEY,
+    key: Sequence[str] = KEY,
     weights: Sequence[str] | None = None,
 ) -> DataFrame:
     """Count the rows the inner join of ``sides`` on ``key`` would have, per ``by``.
 
-    Each side is a per-crash count frame from :func:`crash_counts` with a count column
-    (named by ``weights``, default ``n``). The result has the ``by`` columns and ``name``.
+    Each side is a count frame from :func:`crash_counts` on the same ``key``, with a count
+    column (named by ``weights``, default ``n``). The result has the ``by`` columns and
+    ``name``.
     """
     weights = list(weights or ["n"] * len(sides))
     renamed = []
@@ -55,7 +58,7 @@ def joined_row_counts(
         renamed.append(side.withColumnRenamed(w, f"_w{i}"))
     joined = renamed[0]
     for side in renamed[1:]:
-        joined = joined.join(side, key, "inner")
+        joined = joined.join(side, list(key), "inner")
     product = F.col("_w0")
     for i in range(1, len(renamed)):
         product = product * F.col(f"_w{i}")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import above_zero, is_integer_text, whole_number
-from crashlens.operators.pairs import crash_counts, joined_row_counts
+from crashlens.operators.pairs import KEY, crash_counts, joined_row_counts
 from crashlens.operators.ranking import leader_per_group, top_k
 
 # Body styles and ethnicities that name no real group (note the two spaces before the bracket).
@@ -64,12 +64,20 @@ def two_wheeler_units(units: DataFrame, text: str = "MOTORCYCLE") -> DataFrame:
 
 
 def fatal_no_airbag_makes(
-    units: DataFrame, persons: DataFrame, k: int = 5, airbag: str = "NOT DEPLOYED"
+    units: DataFrame,
+    persons: DataFrame,
+    k: int = 5,
+    airbag: str = "NOT DEPLOYED",
+    pair_key: Sequence[str] = KEY,
 ) -> DataFrame:
-    """Top ``k`` makes by pairs whose person died with the airbag ``airbag``; makes NA/NULL dropped."""
-    dead = crash_counts(persons, where=above_zero("DEATH_CNT") & (F.col("PRSN_AIRBAG_ID") == airbag))
-    makes = crash_counts(units, by=["VEH_MAKE_ID"], where=F.col("VEH_MAKE_ID") != "NA")
-    counts = joined_row_counts([makes, dead], by=["VEH_MAKE_ID"])
+    """Top ``k`` makes by pairs whose person died with the airbag ``airbag``; makes NA/NULL dropped.
+
+    ``pair_key`` decides which persons a vehicle pairs with: every person of its crash
+    (``CRASH_ID``, the standard answer) or only its own (``CRASH_ID, UNIT_NBR``).
+    """
+    dead = crash_counts(persons, where=above_zero("DEATH_CNT") & (F.col("PRSN_AIRBAG_ID") == airbag), key=pair_key)
+    makes = crash_counts(units, by=["VEH_MAKE_ID"], where=F.col("VEH_MAKE_ID") != "NA", key=pair_key)
+    counts = joined_row_counts([makes, dead], by=["VEH_MAKE_ID"], key=pair_key)
     ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_MAKE_ID").asc()], k)
     return ranked.select("rank", F.col("VEH_MAKE_ID").alias("make"), "match_count")
 
@@ -93,15 +101,17 @@ def licensed_hit_and_run_vehicles(
     return vins.agg(F.count(F.lit(1)).alias("vehicle_count"))
 
 
-def leading_non_female_state(units: DataFrame, persons: DataFrame, excluded: str = "FEMALE") -> DataFrame:
+def leading_non_female_state(
+    units: DataFrame, persons: DataFrame, excluded: str = "FEMALE", pair_key: Sequence[str] = KEY
+) -> DataFrame:
     """The plate state with most pairs whose person's gender is recorded and not ``excluded``.
 
     NULL and NA states are ordinary groups; ties go to the smallest state, NULL last.
-    No row when no pair qualifies.
+    No row when no pair qualifies. ``pair_key`` as in :func:`fatal_no_airbag_makes`.
     """
-    people = crash_counts(persons, where=F.col("PRSN_GNDR_ID") != excluded)
-    states = crash_counts(units, by=["VEH_LIC_STATE_ID"])
-    counts = joined_row_counts([states, people], by=["VEH_LIC_STATE_ID"])
+    people = crash_counts(persons, where=F.col("PRSN_GNDR_ID") != excluded, key=pair_key)
+    states = crash_counts(units, by=["VEH_LIC_STATE_ID"], key=pair_key)
+    counts = joined_row_counts([states, people], by=["VEH_LIC_STATE_ID"], key=pair_key)
     ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_LIC_STATE_ID").asc_nulls_last()], 1)
     return ranked.select(F.col("VEH_LIC_STATE_ID").alias("state"), "match_count")
 
@@ -129,12 +139,20 @@ def leading_ethnicity_by_style(
     persons: DataFrame,
     skip_styles: Sequence[str] = PLACEHOLDER_STYLES,
     skip_ethnicities: Sequence[str] = PLACEHOLDER_ETHNICITIES,
+    pair_key: Sequence[str] = KEY,
 ) -> DataFrame:
-    """For each body style, the ethnicity with most pairs (ties to the smallest ethnicity)."""
+    """For each body style, the ethnicity with most pairs (ties to the smallest ethnicity).
+
+    ``pair_key`` as in :func:`fatal_no_airbag_makes`.
+    """
     style, eth = F.col("VEH_BODY_STYL_ID"), F.col("PRSN_ETHNICITY_ID")
-    styles = crash_counts(units, by=["VEH_BODY_STYL_ID"], where=style.isNotNull() & ~style.isin(*skip_styles))
-    groups = crash_counts(persons, by=["PRSN_ETHNICITY_ID"], where=eth.isNotNull() & ~eth.isin(*skip_ethnicities))
-    counts = joined_row_counts([styles, groups], by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"])
+    styles = crash_counts(
+        units, by=["VEH_BODY_STYL_ID"], where=style.isNotNull() & ~style.isin(*skip_styles), key=pair_key
+    )
+    groups = crash_counts(
+        persons, by=["PRSN_ETHNICITY_ID"], where=eth.isNotNull() & ~eth.isin(*skip_ethnicities), key=pair_key
+    )
+    counts = joined_row_counts([styles, groups], by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], key=pair_key)
     leaders = leader_per_group(
         counts, ["VEH_BODY_STYL_ID"], [F.col("match_count").desc(), F.col("PRSN_ETHNICITY_ID").asc()]
     )
@@ -152,6 +170,7 @@ def alcohol_zip_codes(
     car_styles: Sequence[str] = CAR_STYLES,
     factor_text: str = "ALCOHOL",
     positive: str = "Positive",
+    pair_key: Sequence[str] = KEY,
 ) -> DataFrame:
     """Top ``k`` driver ZIPs by pairs of a car and a person where alcohol is involved.
 
@@ -159,23 +178,24 @@ def alcohol_zip_codes(
     the person's result is exactly ``positive``. Per crash, car units split into those that
     cite alcohol (``a``) and the rest (``c - a``); persons per ZIP into all (``p``) and
     positive (``q``). Qualifying pairs of a ZIP in a crash are ``a * p + (c - a) * q``.
+    ``pair_key`` as in :func:`fatal_no_airbag_makes`.
     """
     cites = F.coalesce(F.col("CONTRIB_FACTR_1_ID").contains(factor_text), F.lit(False)) | F.coalesce(
         F.col("CONTRIB_FACTR_2_ID").contains(factor_text), F.lit(False)
     )
     cars = (
         units.where(F.col("VEH_BODY_STYL_ID").isin(*car_styles))
-        .groupBy("CRASH_ID")
+        .groupBy(*pair_key)
         .agg(F.count(F.lit(1)).alias("cars"), F.count_if(cites).alias("alcohol_cars"))
     )
     drivers = (
         persons.where(F.col("DRVR_ZIP").isNotNull())
-        .groupBy("CRASH_ID", "DRVR_ZIP")
+        .groupBy(*pair_key, "DRVR_ZIP")
         .agg(F.count(F.lit(1)).alias("people"), F.count_if(F.col("PRSN_ALC_RSLT_ID") == positive).alias("positives"))
     )
     pairs = F.col("alcohol_cars") * F.col("people") + (F.col("cars") - F.col("alcohol_cars")) * F.col("positives")
     counts = (
-        cars.join(drivers, "CRASH_ID")
+        cars.join(drivers, list(pair_key))
         .groupBy("DRVR_ZIP")
         .agg(F.sum(pairs).cast("bigint").alias("match_count"))
         .where(F.col("match_count") > 0)
@@ -377,3 +397,13 @@ FROM (SELECT u.VEH_MAKE_ID AS make, count(*)::BIGINT AS match_count
       GROUP BY u.VEH_MAKE_ID)
 ORDER BY match_count DESC, make ASC NULLS LAST LIMIT 5
 """
+
+OWN_UNIT_FATAL_NO_AIRBAG_MAKES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY match_count DESC, make) AS INT) AS rank, make, match_count
+FROM (SELECT u.VEH_MAKE_ID AS make, count(*)::BIGINT AS match_count
+      FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+      WHERE {_NUM.format('p.DEATH_CNT')} > 0 AND p.PRSN_AIRBAG_ID = 'NOT DEPLOYED'
+        AND u.VEH_MAKE_ID <> 'NA'
+      GROUP BY u.VEH_MAKE_ID)
+ORDER BY match_count DESC, make LIMIT 5
+"""

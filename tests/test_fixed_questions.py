@@ -226,3 +226,20 @@ def test_report_is_invariant_to_ansi_mode_and_partitioning(spark, data_root):
         assert rows_of(analysis_report(fq.all_answers(tables))) == base
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_pairs_by_own_unit(spark):
+    from crashlens.operators.pairs import OWN_UNIT
+
+    u = table(spark, "units", [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "VEH_MAKE_ID": "X"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_MAKE_ID": "Y"},
+    ])
+    p = table(spark, "primary_person", [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "DEATH_CNT": "1", "PRSN_AIRBAG_ID": "NOT DEPLOYED"},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 2, "DEATH_CNT": "1", "PRSN_AIRBAG_ID": "NOT DEPLOYED"},
+    ])
+    crash_wide = [tuple(r) for r in fq.fatal_no_airbag_makes(u, p).orderBy("rank").collect()]
+    own_unit = [tuple(r) for r in fq.fatal_no_airbag_makes(u, p, pair_key=OWN_UNIT).orderBy("rank").collect()]
+    assert crash_wide == [(1, "X", 2), (2, "Y", 2)]
+    assert own_unit == [(1, "X", 2)]
