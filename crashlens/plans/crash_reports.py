@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import count_or_zero, share, unsigned_number, upper_trim, whole_number
+from crashlens.operators.quantiles import exact_percentiles
 from crashlens.operators.versions import latest_reports
 
 REPORT_COLUMNS = (
@@ -155,17 +156,18 @@ def latency_hours(start: str = "CRASH_TS", end: str = "SUBMIT_TS") -> Column:
 def report_latency_by_county(crashes: DataFrame, late_hours: float = 720.0) -> DataFrame:
     """First-report delay per county: reports, exact median hours, share later than 30 days.
 
-    The exact median aggregate keeps one entry per distinct delay value of the county;
-    delays are minute-resolution times within the fixed reporting span, so that is
-    bounded by the span, not by the number of rows.
+    Delays have sub-second resolution, so nearly every value is distinct; the exact median
+    comes from :func:`crashlens.operators.quantiles.exact_percentiles`, which never holds a
+    county's delays in one place.
     """
     first = crashes.where(F.col("RPT_VERSION") == 1).select("CRASH_ID", "CNTY_NAME", "CRASH_TS", "SUBMIT_TS").distinct()
     hours = first.select("CRASH_ID", upper_trim("CNTY_NAME").alias("county"), latency_hours().alias("h"))
-    return hours.groupBy("county").agg(
+    counts = hours.groupBy("county").agg(
         F.count_distinct("CRASH_ID").alias("reports"),
-        F.percentile("h", 0.5).alias("median_latency_hours"),
         F.avg(F.when(F.col("h") > late_hours, 1.0).otherwise(0.0)).alias("late_share"),
     )
+    median = exact_percentiles(hours, ["county"], "h", [0.5], ["median_latency_hours"]).drop("n")
+    return counts.join(median, "county").select("county", "reports", "median_latency_hours", "late_share")
 
 
 def severity_by_weather_light(crashes: DataFrame, fatal: str = "FATAL") -> DataFrame:

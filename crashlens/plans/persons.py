@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.values import count_or_zero, is_valid_zip, share, unsigned_number
 from crashlens.operators.ranking import competition_rank
 from crashlens.operators.rows import distinct_persons
+from crashlens.operators.quantiles import exact_percentiles
 from crashlens.operators.versions import latest_reports
 
 # Person injury severities from worst to least, as written in the person table.
@@ -91,18 +92,14 @@ def restraint_vs_injury_severity(persons: DataFrame) -> DataFrame:
 
 
 def age_percentiles_by_severity(persons: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile age per injury severity (linear interpolation).
-
-    The exact percentile aggregate keeps one entry per distinct age (at most 120) per
-    severity, so its memory does not grow with the number of persons.
-    """
+    """Exact median and 90th percentile age per injury severity (linear interpolation),
+    computed by :func:`crashlens.operators.quantiles.exact_percentiles` so no severity's
+    ages are gathered in one place."""
     rows = distinct_persons(persons, "PRSN_AGE", "PRSN_INJRY_SEV_ID").select(
-        "PRSN_INJRY_SEV_ID", valid_age().alias("age")
-    )
-    out = rows.where(F.col("age").isNotNull()).groupBy(F.col("PRSN_INJRY_SEV_ID").alias("severity")).agg(
-        F.count(F.lit(1)).alias("persons"), F.percentile("age", [0.5, 0.9]).alias("_p")
+        F.col("PRSN_INJRY_SEV_ID").alias("severity"), valid_age().alias("age")
     )
-    return out.select("severity", "persons", F.col("_p")[0].alias("median_age"), F.col("_p")[1].alias("p90_age"))
+    out = exact_percentiles(rows, ["severity"], "age", [0.5, 0.9], ["median_age", "p90_age"])
+    return out.select("severity", F.col("n").alias("persons"), "median_age", "p90_age")
 
 
 def approx_age_quantiles_by_severity(persons: DataFrame, accuracy: int = 10000) -> DataFrame:
