@@ -58,36 +58,42 @@ def exact_percentiles(
         .withColumn("_b", F.when(F.col("_n") <= accuracy, everything).otherwise(F.col("_b").cast("array<double>")))
     )
     tagged = _join_on(base, stats, group)
-    below = tagged.groupBy(*group).agg(
-        *[F.count_if(F.col("_v") < F.col("_b")[j]).alias(f"_below{j}") for j in range(m)]
-    )
-    # Each row joins the brackets of the percentiles it may decide (usually none, at most m).
-    in_bracket = F.filter(
-        F.sequence(F.lit(0), F.lit(m - 1)),
-        lambda j: (F.col("_v") >= F.col("_b")[j]) & (F.col("_v") <= F.col("_b")[j + m]),
+    # Per percentile j, a row below its bracket becomes a NULL marker and a row inside keeps
+    # its value; one aggregation then gives the below count (the NULL bucket) and the
+    # bracket histogram together. The group size rides along as a grouping key.
+    marks = F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(m - 1)),
+            lambda j: F.when(F.col("_v") < F.col("_b")[j], F.struct(j.alias("j"), F.lit(None).cast("double").alias("v")))
+            .when(F.col("_v") <= F.col("_b")[j + m], F.struct(j.alias("j"), F.col("_v").alias("v"))),
+        ),
+        lambda x: x.isNotNull(),
     )
     hist = (
-        tagged.select(*group, "_v", F.explode(in_bracket).alias("_j"))
-        .groupBy(*group, "_j", "_v")
+        tagged.select(*group, "_n", F.explode(marks).alias("_m"))
+        .groupBy(*group, "_n", F.col("_m.j").alias("_j"), F.col("_m.v").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    upto = Window.partitionBy(*group, "_j").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_c").over(upto))
-    located = _join_on(_join_on(hist, below, group), stats.select(*group, "_n"), group)
-    below_j = F.element_at(F.array(*[F.col(f"_below{j}") for j in range(m)]), F.col("_j") + 1)
+    # Running count over the small histogram, the below bucket (NULL) first: each distinct
+    # value covers ranks [end - count, end).
+    upto = (
+        Window.partitionBy(*group, "_j")
+        .orderBy(F.col("_v").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    hist = hist.withColumn("_end", F.sum("_c").over(upto))
+    start, end = F.col("_end") - F.col("_c"), F.col("_end")
     prob_j = F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_j") + 1)
-    end = below_j + F.col("_cum")
-    start = end - F.col("_c")
     pos = prob_j * (F.col("_n") - 1)
     first = F.floor(pos)
     second = F.least(first + 1, F.col("_n") - 1)
-    at = located.groupBy(*group, "_j").agg(
-        F.max(F.when((start <= first) & (first < end), F.col("_v"))).alias("_lo"),
-        F.max(F.when((start <= second) & (second < end), F.col("_v"))).alias("_hi"),
+    valued = F.col("_v").isNotNull()
+    at = hist.groupBy(*group, "_n", "_j").agg(
+        F.max(F.when(valued & (start <= first) & (first < end), F.col("_v"))).alias("_lo"),
+        F.max(F.when(valued & (start <= second) & (second < end), F.col("_v"))).alias("_hi"),
         F.first(pos).alias("_pos"),
     )
     value_j = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-    wide = at.groupBy(*group).agg(
+    return at.groupBy(*group, F.col("_n").alias("n")).agg(
         *[F.max(F.when(F.col("_j") == j, value_j)).alias(name) for j, name in enumerate(names)]
     )
-    return _join_on(stats.select(*group, F.col("_n").alias("n")), wide, group, "left")
