@@ -36,9 +36,9 @@ def bipartite_components(edges: DataFrame, key: str, item: str, max_rounds: int
             (F.col("offered") < F.col("label")).alias("changed"),
         )
         updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("changed")).limit(1).count()
+        settled = updated.where(F.col("changed")).isEmpty()
         labels = updated.select(item, F.col("new_label").alias("label"))
-        if changed == 0:
+        if settled:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
             return labels.join(sizes, "label").select(
                 item, F.col("label").alias("component_id"), "component_size"

@@ -24,8 +24,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def _counts(**frames: DataFrame) -> DataFrame:
+    """One row with the row count of each named frame, from one aggregation over a union."""
+    names = list(frames)
+    tagged = [
+        df.select(*[F.lit(1 if n == name else 0).alias(n) for n in names]) for name, df in frames.items()
+    ]
+    return _union(tagged).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
 
 
 def dedupe_repeated_rows(
@@ -42,7 +47,7 @@ def dedupe_repeated_rows(
     for name, df in tables.items():
         df.distinct().write.mode("overwrite").format(fmt).save(f"{base}/{name}")
         written = spark.read.format(fmt).load(f"{base}/{name}")
-        rows = _count(df, "rows_in").crossJoin(_count(written, "rows_out"))
+        rows = _counts(rows_in=df, rows_out=written)
         parts.append(
             rows.select(
                 F.lit(name).alias("table_name"),
@@ -85,10 +90,10 @@ def quarantine_bad_counts(
         clean, bad = split_bad_counts(df)
         clean.write.mode("overwrite").format(fmt).save(f"{base}/{name}/clean")
         bad.write.mode("overwrite").format(fmt).save(f"{base}/{name}/quarantine")
-        counts = (
-            _count(df, "rows_in")
-            .crossJoin(_count(spark.read.format(fmt).load(f"{base}/{name}/clean"), "rows_clean"))
-            .crossJoin(_count(spark.read.format(fmt).load(f"{base}/{name}/quarantine"), "rows_quarantined"))
+        counts = _counts(
+            rows_in=df,
+            rows_clean=spark.read.format(fmt).load(f"{base}/{name}/clean"),
+            rows_quarantined=spark.read.format(fmt).load(f"{base}/{name}/quarantine"),
         )
         parts.append(counts.select(F.lit(name).alias("table_name"), "rows_in", "rows_clean", "rows_quarantined"))
     return _union(parts)
