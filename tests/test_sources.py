@@ -97,3 +97,25 @@ def test_command_line_batch_and_query(spark, data_root, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/answers/speeding_makes").count() == 5
     assert main(["query", "two_wheeler_units", "--inputs", str(data_root / "sf0.001")]) == 0
     assert "unit_count" in capsys.readouterr().out
+
+
+def test_quarantine_split_writes_typed_and_flagged_rows(spark, scratch):
+    from crashlens.plans.quality import quarantine_bad_counts
+
+    # Made-up count texts: readable, padded, unreadable, NULL and empty.
+    rows = [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "DEATH_CNT": "1", "TOT_INJRY_CNT": " 2"},
+        {"CRASH_ID": 1, "UNIT_NBR": 2, "DEATH_CNT": None, "TOT_INJRY_CNT": "0"},
+        {"CRASH_ID": 1, "UNIT_NBR": 3, "DEATH_CNT": "NA", "TOT_INJRY_CNT": "1.0"},
+        {"CRASH_ID": 1, "UNIT_NBR": 4, "DEATH_CNT": "0", "TOT_INJRY_CNT": ""},
+        {"CRASH_ID": 1, "UNIT_NBR": 4, "DEATH_CNT": "0", "TOT_INJRY_CNT": ""},
+    ]
+    units = table(spark, "units", rows)
+    report = quarantine_bad_counts(spark, {"units": units}, f"{scratch}/q").collect()
+    assert [tuple(r) for r in report] == [("units", 5, 2, 3)]
+    clean = spark.read.parquet(f"{scratch}/q/units/clean")
+    assert dict(clean.dtypes)["DEATH_CNT"] == "bigint"
+    assert sorted((r["UNIT_NBR"], r["DEATH_CNT"], r["TOT_INJRY_CNT"]) for r in clean.collect()) == [(1, 1, 2), (2, None, 0)]
+    bad = spark.read.parquet(f"{scratch}/q/units/quarantine")
+    got = sorted((r["UNIT_NBR"], r["DEATH_CNT"], tuple(r["failing_columns"])) for r in bad.collect())
+    assert got == [(3, "NA", ("DEATH_CNT", "TOT_INJRY_CNT")), (4, "0", ("TOT_INJRY_CNT",)), (4, "0", ("TOT_INJRY_CNT",))]
