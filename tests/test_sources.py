@@ -119,3 +119,20 @@ def test_quarantine_split_writes_typed_and_flagged_rows(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/q/units/quarantine")
     got = sorted((r["UNIT_NBR"], r["DEATH_CNT"], tuple(r["failing_columns"])) for r in bad.collect())
     assert got == [(3, "NA", ("DEATH_CNT", "TOT_INJRY_CNT")), (4, "0", ("TOT_INJRY_CNT",)), (4, "0", ("TOT_INJRY_CNT",))]
+
+
+def test_dedupe_treats_nulls_as_equal_and_keeps_case(spark, scratch):
+    from crashlens.plans.quality import dedupe_repeated_rows
+
+    # Made-up rows: exact repeats with NULLs, and near-repeats differing in case or spacing.
+    d = table(spark, "damages", [
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": None},
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": None},
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": "NONE"},
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": "none"},
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": "NONE "},
+        {"CRASH_ID": 1, "DAMAGED_PROPERTY": "NONE"},
+    ])
+    report = [tuple(r) for r in dedupe_repeated_rows(spark, {"damages": d}, f"{scratch}/d").collect()]
+    assert report == [("damages", 6, 4, 2)]
+    assert spark.read.parquet(f"{scratch}/d/damages").count() == 4
