@@ -206,3 +206,11 @@ def test_exact_percentiles_match_brute_force(spark):
 
             assert got[g][0] == n
             assert abs(got[g][1] - at(0.5)) < 1e-9 and abs(got[g][2] - at(0.9)) < 1e-9
+
+
+def test_components_settle_fast_on_a_long_chain(spark):
+    # A made-up chain: item i and item i + 1 share key i, so all 300 items form one component.
+    edges = [(f"K{i}", i) for i in range(300)] + [(f"K{i}", i + 1) for i in range(299)]
+    df = spark.createDataFrame(edges, "k string, item long")
+    got = {r["item"]: (r["component_id"], r["component_size"]) for r in bipartite_components(df, "k", "item", max_rounds=20).collect()}
+    assert got == {i: (0, 300) for i in range(300)}
