@@ -1,9 +1,9 @@
 """Command line: run the fixed-question batch, or any single question, as a Spark application.
 
-    spark-submit --py-files crashlens.zip -m crashlens batch \\
+    spark-submit --py-files crashlens.zip crashlens/__main__.py batch \\
         --inputs /data/crash --input-format csv --output /data/answers
 
-    spark-submit --py-files crashlens.zip -m crashlens query speeding_makes --inputs /data/crash
+    spark-submit --py-files crashlens.zip crashlens/__main__.py query speeding_makes --inputs /data/crash
 
 ``--inputs`` is a folder holding one ``<table>.<format>`` per table (or a folder per table for
 CSV extracts written by Spark). ``batch`` writes each answer to ``<output>/<question>`` and
