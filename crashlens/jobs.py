@@ -83,6 +83,12 @@ def own_unit_fatal_no_airbag_makes(spark: SparkSession, folder: str) -> DataFram
     return fq.fatal_no_airbag_makes(t.units, t.primary_person, pair_key=OWN_UNIT)
 
 
+def own_unit_leading_ethnicity_by_style(spark: SparkSession, folder: str) -> DataFrame:
+    """For each body style, the leading ethnicity among each vehicle's own persons."""
+    t = _tables(spark, folder)
+    return fq.leading_ethnicity_by_style(t.units, t.primary_person, pair_key=OWN_UNIT)
+
+
 def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis_report(fq.all_answers(_tables(spark, folder)))
 

@@ -407,3 +407,15 @@ FROM (SELECT u.VEH_MAKE_ID AS make, count(*)::BIGINT AS match_count
       GROUP BY u.VEH_MAKE_ID)
 ORDER BY match_count DESC, make LIMIT 5
 """
+
+OWN_UNIT_LEADING_ETHNICITY_BY_STYLE_SQL = """
+SELECT body_style, ethnicity, match_count FROM (
+  SELECT body_style, ethnicity, match_count,
+         row_number() OVER (PARTITION BY body_style ORDER BY match_count DESC, ethnicity) AS rn
+  FROM (SELECT u.VEH_BODY_STYL_ID AS body_style, p.PRSN_ETHNICITY_ID AS ethnicity, count(*)::BIGINT AS match_count
+        FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+        WHERE u.VEH_BODY_STYL_ID NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'OTHER  (EXPLAIN IN NARRATIVE)')
+          AND p.PRSN_ETHNICITY_ID NOT IN ('NA', 'UNKNOWN', 'OTHER')
+        GROUP BY 1, 2))
+WHERE rn = 1
+"""
