@@ -243,3 +243,14 @@ def test_pairs_by_own_unit(spark):
     own_unit = [tuple(r) for r in fq.fatal_no_airbag_makes(u, p, pair_key=OWN_UNIT).orderBy("rank").collect()]
     assert crash_wide == [(1, "X", 2), (2, "Y", 2)]
     assert own_unit == [(1, "X", 2)]
+
+
+def test_answer_values_on_empty_inputs(spark):
+    from crashlens.plans.report import answer_values
+
+    tables = {n: table(spark, n, []) for n in ("units", "primary_person", "charges", "damages")}
+    values = {r["analysis"]: r["value"] for r in answer_values(fq.all_answers(tables)).collect()}
+    assert values["two_wheeler_units"] == "0"
+    assert values["fatal_no_airbag_makes"] == "[]"
+    assert values["leading_non_female_state"] is None
+    assert values["leading_ethnicity_by_style"] == "{}"
