@@ -1,13 +1,13 @@
 """Documents that hold passages of benchmark items, by a prefix-filtered set join.
 
 A window of an item occurs in a document only if all its word shingles do. It is enough to
-look for the one that is rarest in the corpus; where it stands, the words around it are
+look for the one that is rarest in the corpus; where it stands, the shingles around it are
 compared with the item's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import kept, read
@@ -33,17 +33,27 @@ def item_shingles(items: DataFrame, window: int) -> DataFrame:
     return shingles.withColumn("start", F.explode(F.sequence(first, last)))
 
 
-def item_places(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``doc, item, shift``: where a window of an item may stand in a document.
+def shingles_found(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Where a document has a shingle of the benchmark: ``doc, id, n_words, pos, shingle``.
 
-    ``docs`` has ``doc`` and ``words``; word ``i`` of the item would be word ``i + shift``.
+    ``docs`` has ``id`` and ``words``; ``doc`` numbers its rows. Each document also has a row
+    without a shingle.
     """
-    shingles = kept(item_shingles(items, window), "benchmark-shingles")
-    widths = [r[0] for r in shingles.select(F.least("length", F.lit(SHINGLE))).distinct().collect()]
-    grams = F.flatten(F.array(*[with_places(gram_hashes(F.col("words"), n)) for n in sorted(widths) or [SHINGLE]]))
-    found = docs.select("doc", F.size("words").alias("n_words"), F.inline(grams))
-    found = kept(found.join(shingles.select("shingle").distinct(), "shingle", "left_semi"), "benchmark-hits")
-
+    widths = sorted(r[0] for r in shingles.select(F.least("length", F.lit(SHINGLE))).distinct().collect())
+    no_place = F.array(F.struct(F.lit(None).cast("bigint").alias("shingle"), F.lit(None).cast("int").alias("pos")))
+    grams = [
+        F.transform(gram_hashes(F.col("words"), n), lambda gram, pos: F.struct(gram.alias("shingle"), pos.alias("pos")))
+        for n in widths
+    ]
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), "id", F.size("words").alias("n_words"), "words")
+    rows = numbered.select("doc", "id", "n_words", F.inline(F.concat(no_place, *grams)))
+    known = shingles.select("shingle", F.lit(True).alias("known")).distinct()
+    return kept(rows.join(known, "shingle", "left").where("known or shingle is null").drop("known"), "benchmark-hits")
+
+
+def passages(found: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``doc, item, start, end``: the words of a document that windows of an item cover."""
+    found = found.where("shingle is not null").select("doc", "n_words", "pos", "shingle")
     counts = found.groupBy("shingle").agg(F.count("*").alias("n_found"))
     rarest = Window.partitionBy("item", "start").orderBy("n_found", "shingle", "at")
     # A shingle that no document has rules out its windows.
@@ -52,12 +62,18 @@ def item_places(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     prefixes = kept(prefixes.agg(F.min("start").alias("first"), F.max("start").alias("last")), "benchmark-prefixes")
     shift = F.col("pos") - F.col("at")
     inside = (shift + F.col("last") >= 0) & (shift + F.col("first") + F.col("length") <= F.col("n_words"))
-    return found.join(prefixes, "shingle").where(inside).select("doc", "item", shift.alias("shift")).distinct()
-
+    places = found.join(prefixes, "shingle").where(inside).select("doc", "item", shift.alias("shift")).distinct()
 
-def with_places(grams: Column) -> Column:
-    """The hashes of ``grams`` as structs of ``shingle`` and ``pos``."""
-    return F.transform(grams, lambda gram, pos: F.struct(gram.alias("shingle"), pos.alias("pos")))
+    # The item's other shingles must stand around the rare one. Where enough of them stand in
+    # a row to fill a window, all the words of the row lie in windows.
+    parts = kept(shingles.select("item", "at", "shingle", "length").distinct(), "benchmark-parts")
+    needed = places.join(parts, "item").withColumn("pos", F.col("shift") + F.col("at"))
+    same = needed.join(found.select("doc", "pos", "shingle"), ["doc", "pos", "shingle"])
+    ordered = Window.partitionBy("doc", "item", "shift").orderBy("pos")
+    rows = same.withColumn("row", F.col("pos") - F.row_number().over(ordered)).groupBy("doc", "item", "shift", "row")
+    width = F.least("length", F.lit(SHINGLE))
+    rows = rows.agg(F.min("pos").alias("start"), (F.max("pos") + F.first(width)).alias("end"), F.first("length").alias("length"))
+    return rows.where(F.col("end") - F.col("start") >= F.col("length")).select("doc", "item", "start", "end")
 
 
 def contamination(
@@ -69,34 +85,23 @@ def contamination(
     window. ``n_hit`` counts the words that lie in an occurrence of a window, ``item_ids`` are
     the items with one, as sorted strings. Null and wordless texts hold nothing and occur
     nowhere. An item without an id marks words but isn't named. Repeated rows keep a row each,
-    and other columns are ignored.
+    and other columns are ignored. Shingles are compared by their 64-bit hashes.
     """
-    words = word_list(F.col(text))
     items = benchmark.select(F.col("item_id").cast("string").alias("name"), word_list(F.col("text")).alias("words"))
     items = items.distinct().where(F.size("words") > 0)
-    items = kept(items.withColumn("item", F.xxhash64("name", F.concat_ws(" ", "words"))), "benchmark-items")
-    # The hash stands in for the id, as an id can be null; all candidates are compared below.
-    doc = F.xxhash64(id).alias("doc")
-    places = item_places(docs.select(doc, words.alias("words")), items, window).join(items, "item")
-    places = places.groupBy("doc").agg(F.collect_list(F.struct("name", "shift", F.col("words").alias("item"))).alias("places"))
-    rows = docs.select(doc, F.col(id).alias("id"), words.alias("words")).join(kept(places, "benchmark-places"), "doc", "left")
-
-    def occurring(p: Column) -> Column:
-        length = F.least(F.size(p["item"]), F.lit(window))
-        first = F.greatest(F.lit(0), -p["shift"])
-        last = F.least(F.size(p["item"]), F.size("words") - p["shift"]) - length
-        starts = F.when(first <= last, F.sequence(first, last))
-        same = F.filter(starts, lambda s: F.slice("words", s + p["shift"] + 1, length) == F.slice(p["item"], s + 1, length))
-        marked = F.flatten(F.transform(same, lambda s: F.sequence(s + p["shift"], s + p["shift"] + length - 1)))
-        return F.struct(p["name"].alias("name"), F.coalesce(marked, F.array().cast("array<int>")).alias("marked"))
-
-    checked = F.filter(F.transform("places", occurring), lambda p: F.size(p["marked"]) > 0)
-    rows = rows.select("id", F.size("words").alias("n_words"), F.coalesce(checked, F.array()).alias("found"))
-    return rows.select(
+    items = kept(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    shingles = kept(item_shingles(items, window), "benchmark-shingles")
+    found = shingles_found(docs.select(F.col(id).alias("id"), word_list(F.col(text)).alias("words")), shingles)
+    hits = passages(found, shingles).join(items.select("item", "name"), "item")
+    covered = F.flatten(F.collect_list(F.sequence(F.col("start"), F.col("end") - 1)))
+    hits = hits.groupBy("doc").agg(
+        F.size(F.array_distinct(covered)).alias("n_hit"), F.array_sort(F.collect_set("name")).alias("item_ids")
+    )
+    return found.where("shingle is null").join(hits, "doc", "left").select(
         F.col("id").alias(id),
         "n_words",
-        F.size(F.array_distinct(F.flatten("found.marked"))).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.array_compact("found.name"))).alias("item_ids"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
 
 
