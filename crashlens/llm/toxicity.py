@@ -8,7 +8,8 @@ labelled first: those whose features explain the marked documents and hardly occ
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+import sys
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,13 +53,20 @@ def telling_features(texts: list[list[str]], toxic: list[bool], purity: float =
     Each time, the one is taken that occurs in most toxic documents not yet explained, of
     those whose documents are toxic by ``purity`` or more; the last ones explain ``least``.
     """
-    within = [{f for word in set(words) for f in features(word)} for words in texts]
-    everywhere, bad = Counter(f for found in within for f in found), defaultdict(set)
-    for i, found in enumerate(within):
+    def of_document(words: list[str]) -> set[str]:
+        return {f for word in set(words) for f in features(word)}
+
+    everywhere, in_toxic = Counter(), Counter()
+    for words, bad in zip(texts, toxic):
+        everywhere.update(found := of_document(words))
+        if bad:
+            in_toxic.update(found)
+    pure = {f: set() for f, n in in_toxic.items() if n >= least and n >= purity * everywhere[f]}
+    del everywhere, in_toxic  # they hold every word; the documents are listed for the few pure features
+    for i, words in enumerate(texts):
         if toxic[i]:
-            for f in found:
-                bad[f].add(i)
-    pure = {f: docs for f, docs in bad.items() if len(docs) >= least and len(docs) >= purity * everywhere[f]}
+            for f in of_document(words) & pure.keys():
+                pure[f].add(i)
     chosen, times = set(), Counter()
     while pure:
         # A document counts until two of its features are known, as it may hold several kinds.
@@ -187,7 +195,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = 2500
     ids = sample_ids(marks.where("toxic in (0, 1)").distinct(), "toxic", training_docs)
     rows = docs.select("doc_id", "text").join(ids, "doc_id").where("text is not null").collect()
     rows = sorted({(r["text"], r["toxic"]) for r in rows})  # copies say nothing new
-    texts, toxic = [WORD.findall(text.lower()) for text, _ in rows], [mark == 1 for _, mark in rows]
+    toxic = [mark == 1 for _, mark in rows]
+    texts = [[sys.intern(word) for word in WORD.findall(text.lower())] for text, _ in rows]
     telling = telling_features(texts, toxic)
     tagged = [[bad and not telling.isdisjoint(features(w)) for w in words] for words, bad in zip(texts, toxic)]
     model = ToxicityModel(*fit_chain(texts, tagged), 1.0, 0.0)
