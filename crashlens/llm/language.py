@@ -54,7 +54,7 @@ def learn_languages(docs: DataFrame, training_docs: int = 5000, vocabulary: int
 
     def logs(counts: dict[str, np.ndarray], kind: dict[str, int]) -> np.ndarray:
         """Log frequencies among the entries of the same kind, half a count added to each."""
-        table, kinds = np.array([*counts.values()]).reshape(-1, len(languages)) + 0.5, np.array([kind[k] for k in counts], int)
+        table, kinds = np.array([*counts.values()]).reshape(len(counts), len(languages)) + 0.5, np.array([kind[k] for k in counts], int)
         totals = np.array([table[kinds == k].sum(0) for k in range(LONGEST_GRAM + 1)])
         return np.log(table / totals[kinds])
 

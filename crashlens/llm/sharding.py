@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.llm.tables import kept, part_starts, placed, read
 from crashlens.session import job_folder
@@ -123,9 +124,12 @@ def write_shards(docs: DataFrame, folder: str, id: str, only_changed: bool) -> N
     ordered.withColumn("at", F.monotonically_increasing_id()).write.partitionBy("shard").parquet(folder)
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that ``write_shards`` wrote, with ``slot``, their place in the shard from 0."""
-    rows = spark.read.parquet(folder)
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote, with ``slot``, their place in the shard from 0.
+
+    ``schema`` is that of the rows written; a table without rows leaves no file to tell it.
+    """
+    rows = spark.read.schema(StructType([*schema.fields, StructField("at", LongType())])).parquet(folder)
     part = F.shiftright("at", 33)
     pieces = rows.groupBy("shard", part.alias("part")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -146,7 +150,7 @@ def documents_in_shards(docs: DataFrame, shards: int) -> DataFrame:
     moved = resharded(docs, F.crc32(F.col("source").cast("binary")) % shards, size, "doc_id", shards)
     folder = job_folder(docs.sparkSession, "llm/shards")
     write_shards(moved, folder, "doc_id", only_changed=False)
-    return read_shards(docs.sparkSession, folder)
+    return read_shards(docs.sparkSession, folder, moved.schema)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
