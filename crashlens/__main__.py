@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     one = sub.add_parser("query", help="print one question's answer")
     one.add_argument("name", choices=_questions())
     one.add_argument("--inputs", required=True)
-    one.add_argument("--rows", type=int, default=100)
+    one.add_argument("--rows", type=int, default=100, help="rows to print")
+    one.add_argument("--output", help="write the whole answer to this new folder instead of printing rows")
+    one.add_argument("--output-format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     args = parser.parse_args(argv)
 
     owned = SparkSession.getActiveSession() is None
@@ -50,7 +52,11 @@ def main(argv: list[str] | None = None) -> int:
             paths = folder_paths(args.inputs, BATCH_INPUTS, args.input_format)
             run_fixed_questions(spark, paths, args.output, args.input_format, args.output_format).show(truncate=False)
         else:
-            getattr(jobs, args.name)(spark, args.inputs).show(args.rows, truncate=False)
+            answer = getattr(jobs, args.name)(spark, args.inputs)
+            if args.output:
+                answer.write.format(args.output_format).option("header", True).save(args.output)
+            else:
+                answer.show(args.rows, truncate=False)
     finally:
         if owned:
             spark.stop()

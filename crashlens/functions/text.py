@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 # Dash punctuation (Unicode category Pd) and the minus sign.
 _DASHES = r"[\p{Pd}\x{2212}]"
 # Any run of Unicode white space, no-break spaces included.
-_SPACES = r"[\p{IsWhite_Space}\x{00A0}\x{2007}\x{202F}\x{FEFF}]+"
+_SPACES = r"[\p{IsWhite_Space}\x{00A0}\x{2007}\x{202F}]+"
 
 
 def nfkc_udf():

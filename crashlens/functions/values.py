@@ -62,7 +62,7 @@ def upper_trim(col: ColumnOrName) -> Column:
 def is_valid_zip(col: ColumnOrName) -> Column:
     """Exactly five ASCII digits and not ``00000``; NULL is not valid."""
     c = _c(col)
-    return F.coalesce(c.rlike(r"^[0-9]{5}$") & (c != "00000"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{5}\z") & (c != "00000"), F.lit(False))
 
 
 def clean_vin(col: ColumnOrName) -> Column:
@@ -71,11 +71,6 @@ def clean_vin(col: ColumnOrName) -> Column:
     return F.when((v != "") & ~v.rlike(r"^0+$"), v)
 
 
-def flag(cond: Column) -> Column:
-    """A predicate as 0/1 ``bigint`` for summing; NULL counts as 0."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-
-
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double, NULL when ``whole`` is 0."""
     w = _c(whole)

@@ -20,17 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, key: str, item: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, key: str, item: str) -> DataFrame:
     """``item, component_id, component_size`` for every item with an edge.
 
     ``edges`` holds ``key`` and ``item`` columns (NULLs dropped, repeats ignored);
-    ``component_id`` is the smallest item id in the component. Raises when the labels have
-    not settled after ``max_rounds`` rounds.
+    ``component_id`` is the smallest item id in the component.
     """
     links = edges.select(key, item).where(F.col(key).isNotNull() & F.col(item).isNotNull()).distinct()
     links = links.checkpoint(eager=True)
     labels = links.select(item).distinct().withColumn("label", F.col(item)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_labels = links.join(labels, item).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = links.join(key_labels, key).groupBy(item).agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, item, "left").select(
@@ -53,4 +52,3 @@ def bipartite_components(edges: DataFrame, key: str, item: str, max_rounds: int
             return labels.join(sizes, "label").select(
                 item, F.col("label").alias("component_id"), "component_size"
             )
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -30,7 +30,7 @@ def _counts(**frames: DataFrame) -> DataFrame:
     tagged = [
         df.select(*[F.lit(1 if n == name else 0).alias(n) for n in names]) for name, df in frames.items()
     ]
-    return _union(tagged).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+    return _union(tagged).agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
 def dedupe_repeated_rows(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import collections
 import random
 import unicodedata
@@ -212,5 +214,24 @@ def test_components_settle_fast_on_a_long_chain(spark):
     # A made-up chain: item i and item i + 1 share key i, so all 300 items form one component.
     edges = [(f"K{i}", i) for i in range(300)] + [(f"K{i}", i + 1) for i in range(299)]
     df = spark.createDataFrame(edges, "k string, item long")
-    got = {r["item"]: (r["component_id"], r["component_size"]) for r in bipartite_components(df, "k", "item", max_rounds=20).collect()}
+    got = {r["item"]: (r["component_id"], r["component_size"]) for r in bipartite_components(df, "k", "item").collect()}
     assert got == {i: (0, 300) for i in range(300)}
+
+
+def test_a_postal_code_ends_with_its_last_digit(spark):
+    from crashlens.functions.values import is_valid_zip
+
+    df = spark.createDataFrame([("12345",), ("12345\n",), ("00000",), ("1234",), (None,)], "z string")
+    assert [r[0] for r in df.select(is_valid_zip("z")).collect()] == [True, False, False, False, False]
+
+
+def test_a_session_without_a_shared_folder_is_refused():
+    from types import SimpleNamespace
+
+    from crashlens.session import shared_folder
+
+    unset = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default: default), sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unset)

@@ -136,3 +136,12 @@ def test_dedupe_treats_nulls_as_equal_and_keeps_case(spark, scratch):
     report = [tuple(r) for r in dedupe_repeated_rows(spark, {"damages": d}, f"{scratch}/d").collect()]
     assert report == [("damages", 6, 4, 2)]
     assert spark.read.parquet(f"{scratch}/d/damages").count() == 4
+
+
+def test_a_column_removed_between_two_reads_is_missed(spark, scratch):
+    path = f"{scratch}/charges"
+    spark.sql("SELECT 1L AS CRASH_ID, 'SPEEDING' AS CHARGE").write.parquet(path)
+    read_table(spark, path, required=["CHARGE"])
+    spark.sql("SELECT 1L AS CRASH_ID").write.mode("overwrite").parquet(path)
+    with pytest.raises(InputError, match="CHARGE"):
+        read_table(spark, path, required=["CHARGE"])
