@@ -110,18 +110,17 @@ def fit_chain(
     up to ``most_pieces`` pieces with such features and as many without.
     """
     known = {f: i for i, f in enumerate(sorted({f for ws, ts in zip(texts, tagged) for w, t in zip(ws, ts) if t for f in features(w)}))}
-    none, rows = len(known), {}
-    for words in texts:
-        for word in words:
-            if word not in rows:
-                rows[word] = [known.get(f, none) for f in features(word)]
-    pieces = [(ws[i : i + length], ts[i : i + length]) for ws, ts in zip(texts, tagged) for i in range(0, len(ws) - length + 1, length)]
-    if not known or not pieces:
+    none = len(known)
+    rows = {w: row for w in set().union(*texts) if min(row := [known.get(f, none) for f in features(w)]) < none}
+    # Pieces are places until they are chosen: as lists of words, those of all texts would take much memory.
+    places = np.array([(i, at) for i, words in enumerate(texts) for at in range(0, len(words) - length + 1, length)])
+    if not known or not len(places):
         return {}, -20.0, np.zeros((2, 2))
-    hot = np.array([any(min(rows[w]) < none for w in words) for words, _ in pieces])
+    hot = np.array([not rows.keys().isdisjoint(texts[i][at : at + length]) for i, at in places])
     spread = [same[:: len(same) // most_pieces + 1] for same in (np.flatnonzero(hot), np.flatnonzero(~hot))]
-    pieces = [pieces[i] for i in np.concatenate(spread)]
-    x, y = np.array([[rows[w] for w in words] for words, _ in pieces]), np.array([marks for _, marks in pieces], float)
+    pieces = [(texts[i][at : at + length], tagged[i][at : at + length]) for i, at in places[np.concatenate(spread)]]
+    plain = [none] * len(features(""))
+    x, y = np.array([[rows.get(w, plain) for w in words] for words, _ in pieces]), np.array([marks for _, marks in pieces], float)
     old = np.stack([1 - y, y], axis=2)
     seen = np.einsum("nta,ntb->ab", old[:, :-1], old[:, 1:])
     params = np.concatenate([np.zeros(none + 1), [-4.0], np.zeros(4)])  # one for each feature, none, bias, moves
