@@ -166,8 +166,8 @@ def write_bundles(
     return kept(rows.join(copies, "page_id", "left").mapInArrow(write, INDEX), "warc-index")
 
 
-def read_bundles(files: DataFrame) -> DataFrame:
-    """All records of the bundles named in the column ``file``, one task reading some frames.
+def read_bundles(files: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
+    """All records of the bundles named in the column ``file``, a task reading frames of about ``task_bytes``.
 
     ``payload`` is null for revisits; their size and digest are those of the payload they refer to.
     """
@@ -184,8 +184,13 @@ def read_bundles(files: DataFrame) -> DataFrame:
             for frame in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(parse_records(read_frame(frame["file"], frame["offset"], frame["size"]))), schema)
 
-    places = files.select("file").distinct().mapInArrow(frames, "file string, offset bigint, size bigint")
-    return places.repartition("file", "offset").mapInArrow(records, RECORDS)
+    # Names and places are tiny beside the bytes they lead to, so Spark would merge them into
+    # few tasks; it leaves a stated number of partitions alone.
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    footers = files.select("file").distinct().repartition(tasks, "file")
+    places = kept(footers.mapInArrow(frames, "file string, offset bigint, size bigint"), "warc-frames")
+    size = places.agg(F.sum("size")).first()[0] or 0
+    return places.repartition(max(tasks, size // task_bytes + 1), "file", "offset").mapInArrow(records, RECORDS)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
