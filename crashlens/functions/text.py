@@ -69,19 +69,12 @@ def _finish(c: Column) -> Column:
 def with_normalised_text(df: DataFrame, col: str, name: str) -> DataFrame:
     """``df`` with column ``name``: the normalised text of ``col``.
 
-    Pure-ASCII text (nearly all of it) is already in NFKC form, so those rows are normalised
-    entirely in the JVM; only rows holding other characters pass through the Python UDF,
-    once each. The two row sets are disjoint and their union is the whole input.
+    Pure-ASCII text (nearly all of it) is already in NFKC form. Such rows are normalised
+    entirely in the JVM, and the Python UDF gets NULL for them, so the input is read once.
     """
-    ascii_only = F.coalesce(~F.col(col).rlike(r"[^\x00-\x7F]"), F.lit(True))
-    plain = df.where(ascii_only).withColumn(name, _finish(F.col(col)))
-    other = (
-        df.where(~ascii_only)
-        .withColumn("_nfkc", nfkc_udf()(F.col(col)))
-        .withColumn(name, _finish(F.col("_nfkc")))
-        .drop("_nfkc")
-    )
-    return plain.unionByName(other)
+    other = F.when(F.col(col).rlike(r"[^\x00-\x7F]"), F.col(col))
+    compatible = df.withColumn("_nfkc", nfkc_udf()(other))
+    return compatible.withColumn(name, _finish(F.coalesce("_nfkc", F.col(col)))).drop("_nfkc")
 
 
 def normalise_spacing(col: Column | str) -> Column:

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalise_spacing, with_normalised_text
-from crashlens.operators.ranking import top_k
 from crashlens.operators.rows import distinct_persons, distinct_units
-from crashlens.operators.sketches import frequent_items
 from crashlens.plans.vehicles import NOT_FACTORS
 
 # Charge categories, first match wins, as (category, words any of which the normalised
@@ -49,16 +47,15 @@ def charge_text_frequency(charges: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_charge_texts(charges: DataFrame, n: int = 20, counters: int = 2000) -> DataFrame:
+def approx_top_charge_texts(charges: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
     """The ``n`` most frequent normalised charge texts, estimated in one pass.
 
-    Misra-Gries with ``counters`` counters per task: estimates are within
-    ``N / (counters + 1)`` below the truth, so every text above ``N / n`` is listed.
+    Each task tracks at most ``tracked`` texts, whatever number there is. Estimates are within
+    ``3.5 / tracked`` of all rows, so every text above ``1 / n`` of them is listed.
     """
-    texts = with_normalised_text(charges.select("CHARGE"), "CHARGE", "charge")
-    estimates = frequent_items(texts, "charge", counters)
-    ranked = top_k(estimates, [F.col("count_estimate").desc(), F.col("item").asc()], n)
-    return ranked.select(F.col("item").alias("charge"), "count_estimate")
+    texts = with_normalised_text(charges.select("CHARGE"), "CHARGE", "charge").where("charge is not null")
+    top = texts.agg(F.expr(f"approx_top_k(charge, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("charge", "count_estimate")
 
 
 def speeding_charges_by_licence_state(charges: DataFrame, persons: DataFrame, text: str = "SPEED") -> DataFrame:

@@ -15,7 +15,6 @@ from crashlens.functions.values import whole_number
 from crashlens.operators.components import bipartite_components
 from crashlens.operators.pairs import crash_counts, joined_row_counts
 from crashlens.operators.ranking import competition_rank
-from crashlens.operators.sketches import frequent_items
 from crashlens.operators.versions import latest_reports
 from crashlens.plans.free_text import approx_top_charge_texts
 from crashlens.plans.persons import approx_age_quantiles_by_severity
@@ -86,20 +85,17 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-def test_frequent_items_bounds_on_skewed_input(spark):
+def test_top_charge_texts_on_skewed_input(spark):
+    # Made-up charge texts: one in a third of the rows, and far more rare ones than are tracked.
     rng = random.Random(7)
-    values = ["HOT"] * 3000 + [f"w{rng.randint(0, 40)}" for _ in range(4000)] + [f"u{i}" for i in range(3000)]
+    values = ["HOT"] * 10000 + [f"W{rng.randint(0, 9)}" for _ in range(10000)] + [f"U{i}" for i in range(10000)]
     rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "item string").repartition(4)
-    k = 50
-    est = {r["item"]: r["count_estimate"] for r in frequent_items(df, "item", k).collect()}
+    charges = spark.createDataFrame([(v,) for v in values] + [(None,), (" ",)], "CHARGE string").repartition(4)
+    tracked = 2000
+    got = {r["charge"]: r["count_estimate"] for r in approx_top_charge_texts(charges, 20, tracked).collect()}
     true = collections.Counter(values)
-    n = len(values)
-    for item, c in true.items():
-        if c > n / (k + 1):
-            assert item in est
-    for item, e in est.items():
-        assert true[item] - n / (k + 1) <= e <= true[item]
+    assert {"HOT", *(f"W{i}" for i in range(10))} <= set(got) <= set(true)
+    assert all(abs(estimate - true[text]) <= 3.5 / tracked * len(values) for text, estimate in got.items())
 
 
 def test_top_charge_texts_meet_their_guarantee(spark):
