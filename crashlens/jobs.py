@@ -20,6 +20,7 @@ from crashlens.plans import vehicles as vh
 from crashlens.plans.profiles import crash_profiles
 from crashlens.operators.pairs import OWN_UNIT
 from crashlens.plans.report import analysis_report, run_fixed_questions
+from crashlens.plans import report
 from crashlens.session import job_folder
 from crashlens.sources.tables import BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
 
@@ -340,6 +341,19 @@ def latest_crash_reports(spark: SparkSession, folder: str) -> DataFrame:
     return cr.latest_crash_reports(_tables(spark, folder).crashes)
 
 
+def death_count_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return cr.death_count_restatements(_tables(spark, folder).crashes)
+
+
+def top_charges_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return ft.top_charges_by_county(t.charges, t.crashes)
+
+
+def answer_values(spark: SparkSession, folder: str) -> DataFrame:
+    return report.answer_values(fq.all_answers(_tables(spark, folder)))
+
+
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return qa.orphan_child_rows(t.crashes, {name: t[name] for name in qa.CHILD_TABLES})

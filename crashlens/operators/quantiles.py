@@ -1,21 +1,10 @@
 """Exact percentiles per group without gathering a group's values in one place.
 
-Exact percentiles need the values at given ranks. Spark's ``percentile`` aggregate keeps
-every distinct value of a group in one buffer, which a large group with continuous values
-cannot afford. Here, per group and percentile ``p``:
-
-1. ``percentile_approx`` (rank error at most ``n / accuracy``) gives two values ``lo`` and
-   ``hi`` whose ranks surely enclose the target ranks ``floor(p (n - 1))`` and the next one
-   (a group of at most ``accuracy`` values simply takes all of them);
-2. rows below ``lo`` are only counted;
-3. rows between ``lo`` and ``hi`` -- about ``2 * margin / accuracy`` of the group, plus ties --
-   are reduced to a histogram of distinct values, and a running count over that small
-   histogram locates the values at the target ranks;
-4. the percentile interpolates linearly between them: value at position ``p (n - 1)`` of
-   the ascending values, counted from 0.
-
-Every step is an aggregation (partially aggregated before its shuffle) or a window over the
-bracket histogram, so no task ever holds a whole group.
+The values are counted in wide bins first. A running count over a group's bins shows which
+one or two of them hold the wanted ranks, and only the values in those are counted again in
+narrower bins, down to single values. Every step is an aggregation, partial before its
+shuffle, and rows meet the wanted bins by group and bin together. What one task sorts are
+the bins inside one wider bin, whose number depends on the widths and not on the rows.
 """
 
 from __future__ import annotations
@@ -26,74 +15,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _join_on(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on the ``group`` columns with NULL matching NULL (a NULL group is a group)."""
-    keys = [f"_k{i}" for i in range(len(group))]
-    r = right.select(*[F.col(g).alias(k) for g, k in zip(group, keys)], *[c for c in right.columns if c not in group])
-    cond = [left[g].eqNullSafe(r[k]) for g, k in zip(group, keys)]
-    return left.join(r, cond, how).drop(*keys)
+def exact_percentile(df: DataFrame, group: str, value: str, p: float, name: str, widths: Sequence[int]) -> DataFrame:
+    """``group`` and ``name``: the percentile ``p`` of the whole numbers ``value``, as a double.
 
-
-def exact_percentiles(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    probabilities: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = 10000,
-    margin: float = 4.0,
-) -> DataFrame:
-    """``group`` columns, ``n`` (non-NULL values) and one column per name in ``names``: the
-    exact percentile ``probabilities[i]`` of ``value`` (linear interpolation)."""
-    m = len(probabilities)
-    delta = margin / accuracy
-    bounds = [max(0.0, p - delta) for p in probabilities] + [min(1.0, p + delta) for p in probabilities]
-    base = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # A group of at most ``accuracy`` values takes all of them as its bracket (it is small);
-    # larger groups get a margin of at least three ranks beyond the approximation's error.
-    everything = F.array(*([F.lit(float("-inf"))] * m + [F.lit(float("inf"))] * m))
-    stats = (
-        base.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", bounds, accuracy).alias("_b"))
-        .withColumn("_b", F.when(F.col("_n") <= accuracy, everything).otherwise(F.col("_b").cast("array<double>")))
-    )
-    tagged = _join_on(base, stats, group)
-    # Per percentile j, a row below its bracket becomes a NULL marker and a row inside keeps
-    # its value; one aggregation then gives the below count (the NULL bucket) and the
-    # bracket histogram together. The group size rides along as a grouping key.
-    marks = F.filter(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(m - 1)),
-            lambda j: F.when(F.col("_v") < F.col("_b")[j], F.struct(j.alias("j"), F.lit(None).cast("double").alias("v")))
-            .when(F.col("_v") <= F.col("_b")[j + m], F.struct(j.alias("j"), F.col("_v").alias("v"))),
-        ),
-        lambda x: x.isNotNull(),
-    )
-    hist = (
-        tagged.select(*group, "_n", F.explode(marks).alias("_m"))
-        .groupBy(*group, "_n", F.col("_m.j").alias("_j"), F.col("_m.v").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    # Running count over the small histogram, the below bucket (NULL) first: each distinct
-    # value covers ranks [end - count, end).
-    upto = (
-        Window.partitionBy(*group, "_j")
-        .orderBy(F.col("_v").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    hist = hist.withColumn("_end", F.sum("_c").over(upto))
-    start, end = F.col("_end") - F.col("_c"), F.col("_end")
-    prob_j = F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_j") + 1)
-    pos = prob_j * (F.col("_n") - 1)
-    first = F.floor(pos)
-    second = F.least(first + 1, F.col("_n") - 1)
-    valued = F.col("_v").isNotNull()
-    at = hist.groupBy(*group, "_n", "_j").agg(
-        F.max(F.when(valued & (start <= first) & (first < end), F.col("_v"))).alias("_lo"),
-        F.max(F.when(valued & (start <= second) & (second < end), F.col("_v"))).alias("_hi"),
-        F.first(pos).alias("_pos"),
-    )
-    value_j = F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-    return at.groupBy(*group, F.col("_n").alias("n")).agg(
-        *[F.max(F.when(F.col("_j") == j, value_j)).alias(name) for j, name in enumerate(names)]
+    It interpolates linearly at position ``p (n - 1)`` of the ascending values, counted from
+    0. NULL values are left out, and a NULL group is a group. Each of ``widths`` is a multiple
+    of the next, and the last is 1.
+    """
+    rows = df.select(F.col(group).alias("g"), F.col(value).cast("bigint").alias("v")).where("v is not null")
+    position = p * (F.sum("n").over(Window.partitionBy("g")) - 1)
+    part = position - F.floor(position)
+    ranks = F.array(
+        F.struct(F.floor(position).alias("rank"), (1 - part).alias("weight")),
+        F.struct(F.ceil(position).alias("rank"), part.alias("weight")),
     )
+    binned = rows.groupBy("g", F.expr(f"v div {widths[0]}").alias("bin")).agg(F.count("*").alias("n"))
+    wanted = _bins_of_ranks(binned.select("g", F.lit(0).alias("outer"), "bin", "n", ranks.alias("ranks")))
+    for wide, width in zip(widths, widths[1:]):
+        inside = rows["g"].eqNullSafe(wanted["group"]) & (F.expr(f"v div {wide}") == wanted["outer"])
+        binned = rows.join(wanted, inside).groupBy("g", "outer", "ranks", F.expr(f"v div {width}").alias("bin"))
+        wanted = _bins_of_ranks(binned.agg(F.count("*").alias("n")))
+    weight = F.aggregate("ranks", F.lit(0.0), lambda total, r: total + r["weight"])
+    return wanted.groupBy(F.col("group").alias(group)).agg(F.sum(F.col("outer") * weight).alias(name))
+
+
+def _bins_of_ranks(binned: DataFrame) -> DataFrame:
+    """The bins that hold any of their ``ranks``, with these ranks counted from the bin's start."""
+    upto = F.sum("n").over(Window.partitionBy("g", "outer").orderBy("bin"))
+    counted = binned.withColumn("end", upto).withColumn("start", F.col("end") - F.col("n"))
+    held = F.filter("ranks", lambda r: (r["rank"] >= F.col("start")) & (r["rank"] < F.col("end")))
+    moved = F.transform(held, lambda r: F.struct((r["rank"] - F.col("start")).alias("rank"), r["weight"].alias("weight")))
+    return counted.select(F.col("g").alias("group"), F.col("bin").alias("outer"), moved.alias("ranks")).where(F.size("ranks") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import count_or_zero, share, unsigned_number, upper_trim, whole_number
-from crashlens.operators.quantiles import exact_percentiles
+from crashlens.operators.quantiles import exact_percentile
 from crashlens.operators.versions import latest_reports
 
 REPORT_COLUMNS = (
@@ -157,17 +157,50 @@ def report_latency_by_county(crashes: DataFrame, late_hours: float = 720.0) -> D
     """First-report delay per county: reports, exact median hours, share later than 30 days.
 
     Delays have sub-second resolution, so nearly every value is distinct; the exact median
-    comes from :func:`crashlens.operators.quantiles.exact_percentiles`, which never holds a
-    county's delays in one place.
+    narrows down by hour, second and microsecond and never holds a county's delays in one place.
     """
     first = crashes.where(F.col("RPT_VERSION") == 1).select("CRASH_ID", "CNTY_NAME", "CRASH_TS", "SUBMIT_TS").distinct()
-    hours = first.select("CRASH_ID", upper_trim("CNTY_NAME").alias("county"), latency_hours().alias("h"))
+    delay = F.expr("timestampdiff(MICROSECOND, CRASH_TS, SUBMIT_TS)").alias("micros")
+    hours = first.select("CRASH_ID", upper_trim("CNTY_NAME").alias("county"), latency_hours().alias("h"), delay)
     counts = hours.groupBy("county").agg(
         F.count_distinct("CRASH_ID").alias("reports"),
         F.avg(F.when(F.col("h") > late_hours, 1.0).otherwise(0.0)).alias("late_share"),
     )
-    median = exact_percentiles(hours, ["county"], "h", [0.5], ["median_latency_hours"]).drop("n")
-    return counts.join(median, "county").select("county", "reports", "median_latency_hours", "late_share")
+    median = exact_percentile(hours, "county", "micros", 0.5, "median", widths=(3_600_000_000, 1_000_000, 1))
+    both = counts.join(median.withColumnRenamed("county", "_county"), F.col("county").eqNullSafe(F.col("_county")), "left")
+    return both.select("county", "reports", (F.col("median") / 3.6e9).alias("median_latency_hours"), "late_share")
+
+
+def death_count_restatements(crashes: DataFrame) -> DataFrame:
+    """Crashes and deaths per crash month, as they were known at the start of each later month.
+
+    A report counts from the first month that starts after its submission, until one with a
+    higher version does. Each crash adds what it changes in a month; running totals over
+    these changes give the figures, so no report is repeated for the months it stays current.
+    """
+    known = crashes.where("SUBMIT_TS is not null").select(
+        "CRASH_ID",
+        F.add_months(_month("SUBMIT_TS"), 1).alias("as_of"),
+        F.struct("RPT_VERSION", _month("CRASH_TS").alias("month"), count_or_zero("DEATH_CNT").alias("deaths")).alias("report"),
+    )
+    by_time = Window.partitionBy("CRASH_ID").orderBy("as_of")
+    now = F.max("report").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.max("report").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    reports = known.groupBy("CRASH_ID", "as_of").agg(F.max("report").alias("report"))
+    both = reports.select("as_of", now.alias("now"), before.alias("before"))
+    added = both.select("as_of", "now.month", F.lit(1).alias("crashes"), "now.deaths")
+    removed = both.where("before is not null").select("as_of", "before.month", F.lit(-1), -F.col("before.deaths"))
+    changes = added.union(removed).groupBy("month", "as_of").agg(F.sum("crashes").alias("crashes"), F.sum("deaths").alias("deaths"))
+    # From here on there is one row per pair of calendar months at most.
+    of_month = Window.partitionBy("month").orderBy("as_of")
+    last = F.max("as_of").over(Window.partitionBy())
+    until = F.coalesce(F.add_months(F.lead("as_of").over(of_month), -1), last)
+    totals = changes.select(
+        F.col("month").alias("crash_month"), "as_of", until.alias("until"),
+        F.sum("crashes").over(of_month).alias("crash_count"), F.sum("deaths").over(of_month).alias("deaths"),
+    )
+    months = F.explode(F.sequence("as_of", "until", F.expr("INTERVAL 1 MONTH")))
+    return totals.where("crash_count > 0").select("crash_month", months.alias("as_of"), "crash_count", "deaths")
 
 
 def severity_by_weather_light(crashes: DataFrame, fatal: str = "FATAL") -> DataFrame:
@@ -327,3 +360,16 @@ SELECT county, year, count(*)::BIGINT AS crash_count, count(*) FILTER (WHERE alc
        (count(*) FILTER (WHERE alc))::DOUBLE / count(*) AS alcohol_share
 FROM c GROUP BY 1, 2
 """
+
+DEATH_COUNT_RESTATEMENTS_SQL = r"""
+WITH months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(SUBMIT_TS)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(SUBMIT_TS)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS as_of
+  FROM crashes),
+known AS (
+  SELECT as_of, CRASH_TS, DEATH_CNT FROM months JOIN crashes ON SUBMIT_TS < as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, CRASH_ID ORDER BY RPT_VERSION DESC) = 1)
+SELECT CAST(date_trunc('month', CRASH_TS) AS DATE) AS crash_month, CAST(as_of AS DATE) AS as_of, count(*)::BIGINT AS crash_count,
+       sum(coalesce(TRY_CAST(NULLIF(regexp_extract(DEATH_CNT, '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT), 0))::BIGINT AS deaths
+FROM known GROUP BY 1, 2
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.text import normalise_spacing, with_normalised_text
+from crashlens.functions.values import upper_trim
 from crashlens.operators.rows import distinct_persons, distinct_units
+from crashlens.operators.versions import latest_reports
 from crashlens.plans.vehicles import NOT_FACTORS
 
 # Charge categories, first match wins, as (category, words any of which the normalised
@@ -39,6 +41,24 @@ def charge_category_counts(charges: DataFrame) -> DataFrame:
     )
 
 
+def top_charges_by_county(charges: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Distinct charge rows per category in the county of the current crash report, with the
+    category's share of the county and its rank there (ties share one).
+
+    Charges are counted per crash before they meet the reports. Those of unknown crashes are
+    left out."""
+    rows = with_normalised_text(charges.distinct(), "CHARGE", "_text")
+    per_crash = rows.groupBy("CRASH_ID", charge_category(F.col("_text")).alias("category")).agg(F.count("*").alias("n"))
+    counties = latest_reports(crashes, ["CNTY_NAME"]).select("CRASH_ID", upper_trim("CNTY_NAME").alias("county"))
+    counts = per_crash.join(counties, "CRASH_ID").groupBy("county", "category").agg(F.sum("n").alias("charge_count"))
+    county = Window.partitionBy("county")
+    return counts.select(
+        "county", "category", "charge_count",
+        (F.col("charge_count").cast("double") / F.sum("charge_count").over(county)).alias("charge_share"),
+        F.rank().over(county.orderBy(F.desc("charge_count"))).alias("rank"),
+    )
+
+
 def charge_text_frequency(charges: DataFrame) -> DataFrame:
     """Every normalised charge text with its row count (repeats included) and crash count."""
     texts = with_normalised_text(charges.select("CRASH_ID", "CHARGE"), "CHARGE", "charge").where(F.col("charge").isNotNull())
@@ -131,12 +151,24 @@ SELECT charge, count(*)::BIGINT AS charge_count, count(DISTINCT CRASH_ID)::BIGIN
 FROM (SELECT CRASH_ID, {_NORM.format('CHARGE')} AS charge FROM charges) WHERE charge IS NOT NULL GROUP BY 1
 """
 
-CHARGE_CATEGORY_COUNTS_SQL = f"""
-WITH c AS (SELECT *, {_NORM.format('CHARGE')} AS t FROM (SELECT DISTINCT * FROM charges))
-SELECT CASE WHEN t IS NULL THEN 'missing' WHEN t LIKE '%SPEED%' THEN 'speed'
+_CATEGORY = """CASE WHEN t IS NULL THEN 'missing' WHEN t LIKE '%SPEED%' THEN 'speed'
             WHEN t LIKE '%INTOXICATED%' OR t LIKE '%ALCOHOL%' OR t LIKE '%OPEN CONTAINER%' THEN 'alcohol'
             WHEN t LIKE '%LICENSE%' THEN 'licence'
-            WHEN t LIKE '%INSURANCE%' OR t LIKE '%FINANCIAL RESPONSIBILITY%' THEN 'insurance' ELSE 'other' END AS category,
+            WHEN t LIKE '%INSURANCE%' OR t LIKE '%FINANCIAL RESPONSIBILITY%' THEN 'insurance' ELSE 'other' END"""
+
+TOP_CHARGES_BY_COUNTY_SQL = rf"""
+WITH c AS (SELECT CRASH_ID, {_NORM.format('CHARGE')} AS t FROM (SELECT DISTINCT * FROM charges)),
+k AS (SELECT CRASH_ID, upper(regexp_replace(CNTY_NAME, '^\s+|\s+$', '', 'g')) AS county FROM crashes
+      QUALIFY row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_VERSION DESC) = 1),
+n AS (SELECT county, {_CATEGORY} AS category, count(*)::BIGINT AS charge_count FROM c JOIN k USING (CRASH_ID) GROUP BY 1, 2)
+SELECT *, charge_count / sum(charge_count) OVER (PARTITION BY county) AS charge_share,
+       rank() OVER (PARTITION BY county ORDER BY charge_count DESC)::INT AS rank
+FROM n
+"""
+
+CHARGE_CATEGORY_COUNTS_SQL = f"""
+WITH c AS (SELECT *, {_NORM.format('CHARGE')} AS t FROM (SELECT DISTINCT * FROM charges))
+SELECT {_CATEGORY} AS category,
        count(*)::BIGINT AS charge_count, count(DISTINCT (CRASH_ID, UNIT_NBR, PRSN_NBR))::BIGINT AS persons
 FROM c GROUP BY 1
 """

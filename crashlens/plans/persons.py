@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crashlens.functions.values import count_or_zero, is_valid_zip, share, unsigned_number
 from crashlens.operators.ranking import competition_rank
 from crashlens.operators.rows import distinct_persons
-from crashlens.operators.quantiles import exact_percentiles
 from crashlens.operators.versions import latest_reports
 
 # Person injury severities from worst to least, as written in the person table.
@@ -92,14 +91,18 @@ def restraint_vs_injury_severity(persons: DataFrame) -> DataFrame:
 
 
 def age_percentiles_by_severity(persons: DataFrame) -> DataFrame:
-    """Exact median and 90th percentile age per injury severity (linear interpolation),
-    computed by :func:`crashlens.operators.quantiles.exact_percentiles` so no severity's
-    ages are gathered in one place."""
+    """Exact median and 90th percentile age per injury severity (linear interpolation).
+
+    Persons are counted per severity and age first, so a severity has at most 120 rows."""
     rows = distinct_persons(persons, "PRSN_AGE", "PRSN_INJRY_SEV_ID").select(
         F.col("PRSN_INJRY_SEV_ID").alias("severity"), valid_age().alias("age")
     )
-    out = exact_percentiles(rows, ["severity"], "age", [0.5, 0.9], ["median_age", "p90_age"])
-    return out.select("severity", F.col("n").alias("persons"), "median_age", "p90_age")
+    ages = rows.where("age is not null").groupBy("severity", "age").agg(F.count("*").alias("n"))
+    return ages.groupBy("severity").agg(
+        F.sum("n").alias("persons"),
+        F.percentile("age", 0.5, F.col("n")).alias("median_age"),
+        F.percentile("age", 0.9, F.col("n")).alias("p90_age"),
+    )
 
 
 def approx_age_quantiles_by_severity(persons: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,10 +8,12 @@ each to its own folder, replacing earlier output.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators.ranking import keyed_map, ranked_list
 from crashlens.plans.fixed_questions import QUESTIONS, all_answers
 from crashlens.sources.tables import BATCH_INPUTS, read_inputs
 
@@ -146,24 +148,23 @@ FIXED_QUESTIONS_BATCH_SQL = _batch_sql()
 
 
 def answer_values(answers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per question with its whole answer as one text value: the number for
-    counts, a JSON list of keys in rank order for rankings, the leading state (NULL when
-    none), and a JSON style-to-ethnicity object for the per-style leaders."""
-    from crashlens.operators.ranking import keyed_map, ranked_list
+    """One row per question with its answer in the column of its kind; the others are NULL.
 
+    ``count_value`` has a count, ``text_value`` the leading state, ``list_value`` the ranked
+    keys in order, and ``map_value`` the ethnicity of each body style. A list or map
+    without entries is empty."""
+    kinds = {"count_value": "bigint", "text_value": "string", "list_value": "array<string>", "map_value": "map<string,string>"}
     parts = []
     for name in QUESTIONS:
         df = answers[name]
         if name in _COUNTS:
-            value = df.select(F.col(_COUNTS[name]).cast("string").alias("value"))
+            kind, value = "count_value", df.select(F.col(_COUNTS[name]).alias("v"))
         elif name in _RANKED:
-            value = ranked_list(df, _RANKED[name][0], name="v").select(F.to_json("v").alias("value"))
+            kind, value = "list_value", ranked_list(df, _RANKED[name][0], name="v")
         elif name == "leading_non_female_state":
-            value = df.agg(F.first("state").alias("value"))
+            kind, value = "text_value", df.agg(F.first("state").alias("v"))
         else:
-            value = keyed_map(df, "body_style", "ethnicity", "v").select(F.to_json("v").alias("value"))
-        parts.append(value.select(F.lit(name).alias("analysis"), "value"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            kind, value = "map_value", keyed_map(df, "body_style", "ethnicity", "v")
+        columns = [(F.col("v") if k == kind else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()]
+        parts.append(value.select(F.lit(name).alias("analysis"), *columns))
+    return reduce(DataFrame.unionByName, parts)

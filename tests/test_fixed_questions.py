@@ -200,15 +200,13 @@ def test_answer_values_keep_their_shapes(spark, data_root):
 
     t = CrashTables(spark, str(data_root / "sf0.001"))
     answers = fq.all_answers(t)
-    values = {r["analysis"]: r["value"] for r in answer_values(answers).collect()}
-    import json
-
+    values = {r["analysis"]: r for r in answer_values(answers).collect()}
     makes = [r["make"] for r in answers["fatal_no_airbag_makes"].orderBy("rank").collect()]
-    assert json.loads(values["fatal_no_airbag_makes"]) == makes
-    assert int(values["two_wheeler_units"]) == one(answers["two_wheeler_units"])
+    assert values["fatal_no_airbag_makes"]["list_value"] == makes
+    assert values["two_wheeler_units"]["count_value"] == one(answers["two_wheeler_units"])
     leaders = {r["body_style"]: r["ethnicity"] for r in answers["leading_ethnicity_by_style"].collect()}
-    assert json.loads(values["leading_ethnicity_by_style"]) == leaders
-    assert values["leading_non_female_state"] == answers["leading_non_female_state"].first()["state"]
+    assert values["leading_ethnicity_by_style"]["map_value"] == leaders
+    assert values["leading_non_female_state"]["text_value"] == answers["leading_non_female_state"].first()["state"]
 
 
 def test_report_is_invariant_to_ansi_mode_and_partitioning(spark, data_root):
@@ -249,8 +247,8 @@ def test_answer_values_on_empty_inputs(spark):
     from crashlens.plans.report import answer_values
 
     tables = {n: table(spark, n, []) for n in ("units", "primary_person", "charges", "damages")}
-    values = {r["analysis"]: r["value"] for r in answer_values(fq.all_answers(tables)).collect()}
-    assert values["two_wheeler_units"] == "0"
-    assert values["fatal_no_airbag_makes"] == "[]"
-    assert values["leading_non_female_state"] is None
-    assert values["leading_ethnicity_by_style"] == "{}"
+    values = {r["analysis"]: tuple(r)[1:] for r in answer_values(fq.all_answers(tables)).collect()}
+    assert values["two_wheeler_units"] == (0, None, None, None)
+    assert values["fatal_no_airbag_makes"] == (None, None, [], None)
+    assert values["leading_non_female_state"] == (None, None, None, None)
+    assert values["leading_ethnicity_by_style"] == (None, None, None, {})

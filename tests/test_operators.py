@@ -176,34 +176,29 @@ def test_current_version_of_a_crash_with_many_copies(spark):
     assert got == [(1, 2, "new", 2), (2, 1, "only", 1)]
 
 
-def test_exact_percentiles_match_brute_force(spark):
-    from crashlens.operators.quantiles import exact_percentiles
+def test_exact_percentile_matches_brute_force(spark):
+    from crashlens.operators.quantiles import exact_percentile
 
-    # Made-up values: a hot group holding 40% of rows, a NULL group, ties and tiny groups.
+    # Made-up values: a hot group holding 40% of rows, a NULL group, ties, values below 0 and tiny groups.
     rng = random.Random(1)
     rows = [("HOT" if rng.random() < 0.4 else rng.choice(["A", "B", None]),
-             rng.choice([rng.random() * 100, float(rng.randint(0, 5))])) for _ in range(20000)]
-    rows += [("ONE", 3.0), ("TWO", 1.0), ("TWO", 2.0), ("EMPTY", None)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    for accuracy in (100, 10000):
-        got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in exact_percentiles(
-            df, ["g"], "v", [0.5, 0.9], ["p50", "p90"], accuracy=accuracy).collect()}
-        values = collections.defaultdict(list)
-        for g, v in rows:
-            if v is not None:
-                values[g].append(v)
-        assert set(got) == set(values)
-        for g, vs in values.items():
-            vs.sort()
-            n = len(vs)
-
-            def at(p):
-                pos = p * (n - 1)
+             rng.choice([rng.randint(-20_000, 90_000), rng.randint(-2, 5)])) for _ in range(20000)]
+    rows += [("ONE", 3), ("TWO", 1), ("TWO", 2), ("EMPTY", None)]
+    df = spark.createDataFrame(rows, "g string, v long").repartition(7)
+    values = collections.defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            values[g].append(v)
+    for p in (0.0, 0.5, 0.9, 1.0):
+        for widths in ((1,), (3600, 60, 1)):
+            got = dict(tuple(r) for r in exact_percentile(df, "g", "v", p, "q", widths).collect())
+            assert set(got) == set(values)
+            for g, vs in values.items():
+                vs.sort()
+                pos = p * (len(vs) - 1)
                 i = int(pos)
-                return vs[i] + (pos - i) * (vs[min(i + 1, n - 1)] - vs[i])
-
-            assert got[g][0] == n
-            assert abs(got[g][1] - at(0.5)) < 1e-9 and abs(got[g][2] - at(0.9)) < 1e-9
+                want = vs[i] + (pos - i) * (vs[min(i + 1, len(vs) - 1)] - vs[i])
+                assert abs(got[g] - want) < 1e-6
 
 
 def test_components_settle_fast_on_a_long_chain(spark):
