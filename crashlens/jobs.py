@@ -8,6 +8,7 @@ tables) write below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import crash_reports as cr
 from crashlens.plans import fixed_questions as fq
@@ -22,6 +23,7 @@ from crashlens.operators.pairs import OWN_UNIT
 from crashlens.plans.report import analysis_report, run_fixed_questions
 from crashlens.plans import report
 from crashlens.session import job_folder
+from crashlens.sources.crash_store import crash_table, merge_reports
 from crashlens.sources.tables import BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
 
 
@@ -337,8 +339,13 @@ def zip_code_validation(spark: SparkSession, folder: str) -> DataFrame:
     return qa.zip_code_validation(t.primary_person, t.units)
 
 
-def latest_crash_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return cr.latest_crash_reports(_tables(spark, folder).crashes)
+def latest_crash_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the crash reports into the crash table in ``store`` and return its rows.
+
+    Without a ``store`` the table is a new one below the shared folder."""
+    store = store or job_folder(spark, "latest_crash_reports")
+    merge_reports(_tables(spark, folder).crashes.select(*cr.REPORT_COLUMNS), store, new=True)
+    return crash_table(spark, store).select(*cr.REPORT_COLUMNS, F.size("versions").alias("n_versions"))
 
 
 def death_count_restatements(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,12 +33,6 @@ def _sum_or_zero(values: Column) -> Column:
     return F.coalesce(F.sum(values), F.lit(0)).cast("bigint")
 
 
-def latest_crash_reports(crashes: DataFrame) -> DataFrame:
-    """One row per crash with every column of its highest version and ``n_versions``."""
-    cols = [c for c in REPORT_COLUMNS if c not in ("CRASH_ID", "RPT_VERSION")]
-    return latest_reports(crashes, cols, count_versions=True)
-
-
 def casualties_by_county_month(crashes: DataFrame) -> DataFrame:
     """Crashes, deaths and injuries per county (trimmed, upper-cased) and calendar month."""
     cur = _current(crashes, "CNTY_NAME", "CRASH_TS", "DEATH_CNT", "TOT_INJRY_CNT")
