@@ -34,7 +34,7 @@ WRITING_OR_ITERATIVE = {
     "shared_vin_crash_components", "crash_hotspot_clusters", "fatality_risk_model", "injury_severity_model",
 }
 # Charge text needs Unicode NFKC, which runs as an Arrow-batched pandas UDF.
-PYTHON_ALLOWED = {"charge_category_counts", "charge_text_frequency", "approx_top_charge_texts"}
+PYTHON_ALLOWED = {"charge_category_counts", "charge_text_frequency", "approx_top_charge_texts", "top_charges_by_county"}
 
 
 def _job_names():
