@@ -1,14 +1,17 @@
-"""Near-duplicate vectors, by sorting them along random hashes.
+"""Near-duplicate vectors, by comparing all that can be near each other.
 
-In each pass, vectors are sorted by a few dozen bits, each telling on which side of a random
-plane a vector lies. Near vectors share the first bits and end up close together, so each is
-compared with its next neighbours in the order. Another pass has other planes. The links of
-all passes give groups; within a group, blocks of vectors are compared to count every link.
+Vectors of one label are sorted by their nearest pivot, one of a few vectors of the table,
+and cut into blocks. Near vectors have nearly the same angle to every pivot, so two blocks
+whose angles to a pivot lie too far apart hold no near vectors. All other pairs of blocks are
+compared in full, each by one task. Where vectors have no groups, that is nearly all pairs of
+a label, and the work grows with the square of its vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -18,8 +21,12 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import components, spanning_stars
 from crashlens.llm.tables import kept, part_starts, placed, read
 
-#: Random planes of a pass; also the bits by which it sorts.
-PLANES = 48
+PIVOTS = 16
+#: Blocks that a table is cut into, unless they would hold more than ``BLOCK_NUMBERS`` numbers.
+BLOCKS = 32
+BLOCK_NUMBERS = 1 << 21
+#: Vectors of each side that are compared at once.
+TILE = 1024
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -29,89 +36,119 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def sorting_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """``vectors`` once for each pass, with ``pass`` and ``hash``."""
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors.schema)}, pass int, hash bigint"
+def with_angles(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with ``angles``, those to each pivot; 0 to pivots of another length."""
+    chosen = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    pivots = [unit_rows(pd.Series([np.array(r["vector"])]))[0] for r in chosen]
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors.schema)}, angles array<double>"
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, same in batch.groupby(batch["vector"].map(len)):
-                rows = unit_rows(same["vector"])
-                for k in range(passes):
-                    planes = np.random.default_rng((seed, k, length)).standard_normal((length, PLANES))
-                    bits = (rows @ planes > 0) @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
-                    yield same.assign(**{"pass": k, "hash": bits})
-
-    return vectors.mapInPandas(keys, schema)
-
-
-def neighbour_links(vectors: DataFrame, least_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
-    """``child, parent``: links that connect all vectors found near each other.
-
-    ``vectors`` has ``id, label, vector`` without nulls. Each is compared with the ``window``
-    next ones of its label in each pass.
+                angles, rows = np.zeros((len(same), PIVOTS)), unit_rows(same["vector"])
+                for i, pivot in enumerate(pivots):
+                    if len(pivot) == length:
+                        angles[:, i] = np.arccos(np.clip(rows @ pivot, -1, 1))
+                yield same.assign(angles=list(angles))
+
+    return vectors.mapInPandas(measure, schema)
+
+
+def block_pairs(rows: DataFrame, least_cosine: float) -> DataFrame:
+    """``a, b``: the pairs of blocks, each with itself too, that may hold near vectors."""
+    kind = F.struct("label", F.size("vector").alias("length"))
+    ends = [f(F.col("angles")[i]).alias(f"{name}{i}") for i in range(PIVOTS) for f, name in ((F.min, "low"), (F.max, "high"))]
+    bounds = kept(rows.groupBy("block").agg(F.min(kind).alias("first"), F.max(kind).alias("last"), *ends), "vector-blocks")
+    a, b = bounds.alias("a"), bounds.alias("b")
+    reach = float(np.arccos(np.clip(least_cosine, -1, 1))) + 1e-6  # more than angles are rounded by
+    apart = [F.col(f"{x}.low{i}") - F.col(f"{y}.high{i}") <= reach for i in range(PIVOTS) for x, y in ("ab", "ba")]
+    met = (F.col("a.block") <= F.col("b.block")) & (F.col("a.last") >= F.col("b.first"))
+    return kept(a.join(b, reduce(and_, apart, met)).select(F.col("a.block").alias("a"), F.col("b.block").alias("b")), "vector-pairs")
+
+
+def connecting_links(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rows of two ids that connect all ids of ``left`` and ``right`` that ``near`` connects."""
+    if np.count_nonzero(near) <= sum(near.shape):
+        i, j = np.nonzero(near)
+        return np.stack([left[i], right[j]], axis=1)
+    found, rows, columns = [], near.any(axis=1), near.any(axis=0)
+    while rows.any():
+        first, new = rows.argmax(), rows.argmax(keepdims=True)
+        while len(new):
+            rows[new] = False
+            over = np.flatnonzero(near[new].any(axis=0) & columns)
+            columns[over] = False
+            ids = np.concatenate([left[new], right[over]])
+            found.append(np.stack([ids, np.full(len(ids), left[first])], axis=1))
+            new = np.flatnonzero(near[:, over].any(axis=1) & rows)
+    return np.concatenate(found)
+
+
+def near_in_blocks(left: pd.DataFrame, right: pd.DataFrame | None, least_cosine: float) -> pd.DataFrame:
+    """``id, n_links, parent`` of the near vectors between two blocks, or within ``left``.
+
+    All have one label and length. ``parent`` is the smallest id that the links found here lead to.
     """
-    order = ["pass", "label", F.size("vector"), "hash", "id"]
-    rows = placed(sorting_keys(vectors, passes, seed), order, "vector-order")
+    sides = [left] if right is None else [left, right]
+    units, ids = [unit_rows(x["vector"]) for x in sides], [x["id"].to_numpy() for x in sides]
+    copies, counts = [x["copies"].to_numpy(np.float64) for x in sides], [np.zeros(len(x)) for x in sides]
+    links = [np.empty((0, 2), np.int64)]
+    for i in range(0, len(left), TILE):
+        for j in range(i if right is None else 0, len(sides[-1]), TILE):
+            rows, columns = slice(i, i + TILE), slice(j, j + TILE)
+            near = units[0][rows] @ units[-1][columns].T >= least_cosine
+            once = right is None and i == j
+            if once:
+                np.fill_diagonal(near, False)
+            if near.any():
+                counts[0][rows] += near @ copies[-1][columns]
+                if not once:
+                    counts[-1][columns] += copies[0][rows] @ near
+                links.append(connecting_links(near, ids[0][rows], ids[-1][columns]))
+    stars = next(spanning_stars(iter([pd.DataFrame(np.concatenate(links), columns=["child", "parent"])])))
+    found = pd.DataFrame({"id": np.concatenate(ids), "n_links": np.concatenate(counts).astype(np.int64)})
+    found = found[found["n_links"] > 0]
+    above = dict(zip(stars["child"].tolist(), stars["parent"].tolist()))
+    return found.assign(parent=[above.get(i, i) for i in found["id"].tolist()])
+
+
+def near_links(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """``id, n_links, parent`` for each vector and pair of blocks with vectors near it.
+
+    ``vectors`` has ``id, copies, label, vector`` without nulls. The sum of ``n_links`` counts
+    the near rows of the same label, and the links to ``parent`` connect all near vectors.
+    """
+    n, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size = max(1, min(-(-n // BLOCKS), BLOCK_NUMBERS // (longest or 1)))
+    nearest = F.array_min("angles")
+    order = ["label", F.size("vector"), F.array_position("angles", nearest), nearest, "id"]
+    rows = placed(with_angles(vectors), order, "vector-order")
     starts = F.broadcast(part_starts(rows, before=F.count("*")))  # a row for each task of the sort
-    rows = rows.join(starts, "part").withColumn("rank", F.col("before") + F.col("row"))
-    # Blocks of the order overlap by the window, so no pair of neighbours is missed.
-    size = 8 * window
-    block, inside = F.floor(F.col("rank") / size), F.col("rank") % size
-    blocks = F.when((inside < window) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
-    rows = rows.select("id", "label", "vector", "pass", "rank", F.explode(blocks).alias("block"))
+    rows = rows.join(starts, "part").withColumn("block", F.floor((F.col("before") + F.col("row")) / size))
+    pairs = block_pairs(rows, least_cosine)
+    pairs = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values("rank")
-        found = []
-        for _, same in batch.groupby(["pass", "label", batch["vector"].map(len)]):
-            unit, ids = unit_rows(same["vector"]), same["id"].to_numpy()
-            for ahead in range(1, min(window, len(ids) - 1) + 1):
-                near = np.flatnonzero(np.einsum("ij,ij->i", unit[:-ahead], unit[ahead:]) >= least_cosine)
-                found.append(np.stack([ids[near], ids[near + ahead]], axis=1))
-        links = pd.DataFrame(np.concatenate(found or [np.empty((0, 2), np.int64)]), columns=["child", "parent"])
-        return next(spanning_stars(iter([links])))
-
-    return rows.groupBy("block").applyInPandas(compare, "child bigint, parent bigint").distinct()
+        found = [pd.DataFrame({"id": [], "n_links": [], "parent": []}, dtype="int64")]
+        for _, same in batch.groupby(["label", batch["vector"].map(len)]):
+            left, right = same[same["block"] == same["a"]], same[same["block"] != same["a"]]
+            if same["a"].iat[0] == same["b"].iat[0]:
+                found.append(near_in_blocks(left, None, least_cosine))
+            elif len(left) and len(right):
+                found.append(near_in_blocks(left, right, least_cosine))
+        return pd.concat(found)
 
+    rows = rows.select("id", "copies", "label", "vector", "block").join(pairs, "block")
+    return kept(rows.groupBy("a", "b").applyInPandas(compare, "id bigint, n_links bigint, parent bigint"), "vector-near")
 
-def count_links(members: DataFrame, least_cosine: float, block: int = 500) -> DataFrame:
-    """``id, n_links`` by comparing all ``id, copies, vector`` of each ``component_id``.
 
-    A large component is cut into blocks, and each pair of blocks is a task's work.
-    """
-    sizes = kept(members.groupBy("component_id").agg(F.count("*").alias("n")), "vector-groups")
-    cut = F.ceil(F.col("n") / block).cast("int")
-    rows = members.join(sizes, "component_id").withColumn("part", F.pmod(F.xxhash64("id"), cut).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), cut - 1)))
-    pair = F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
-    rows = rows.select("component_id", "id", "copies", "vector", "part", *pair)
-
-    def count(batch: pd.DataFrame) -> pd.DataFrame:
-        left, right = batch[batch["part"] == batch["a"]], batch[batch["part"] == batch["b"]]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"id": [], "n_links": []}, dtype="int64")
-        near = (unit_rows(left["vector"]) @ unit_rows(right["vector"]).T) >= least_cosine
-        if batch["a"].iat[0] == batch["b"].iat[0]:
-            np.fill_diagonal(near, False)
-            return pd.DataFrame({"id": left["id"], "n_links": near @ right["copies"].to_numpy()})
-        ids = np.concatenate([left["id"], right["id"]])
-        return pd.DataFrame({"id": ids, "n_links": np.concatenate([near @ right["copies"].to_numpy(), left["copies"].to_numpy() @ near])})
-
-    counts = rows.groupBy("component_id", "a", "b").applyInPandas(count, "id bigint, n_links bigint")
-    return counts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-
-
-def near_vectors(
-    vectors: DataFrame, least_cosine: float, passes: int = 16, window: int = 32, seed: int = 5
-) -> DataFrame:
+def near_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
     """``vec_id, n_links, component_id`` for each row of ``vec_id, embedding, label``.
 
     Vectors of one label are linked at a cosine of ``least_cosine`` or more. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest id that links lead
     to. A null label, and a vector that is null, empty, all zero or has a null or non-finite
-    component, is linked to nothing. A pair is missed only if other vectors come between in
-    every pass; more passes make that rarer. Equal vectors are compared once and all counted.
+    component, is linked to nothing. Equal vectors are compared once and all counted.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
@@ -120,9 +157,9 @@ def near_vectors(
     same = rows.where("usable").groupBy("key", "label", "vector")
     distinct = kept(same.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
 
-    links = neighbour_links(distinct.select("id", "label", "vector"), least_cosine, passes, window, seed)
-    groups = kept(components(links, "child", "parent"), "vector-components")
-    counts = count_links(distinct.join(groups, "id"), least_cosine)
+    near = near_links(distinct.select("id", "copies", "label", "vector"), least_cosine)
+    groups = kept(components(near, "id", "parent"), "vector-components")
+    counts = near.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     found = distinct.join(groups, "id", "left").join(counts, "id", "left").select(
         "key", "label", "vector", F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -57,3 +57,17 @@ def test_near_vectors(spark):
     want = {i: (sum(linked(i, j) for j in groups), groups[i]) for i in groups}
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame, 0.98).collect()} == want
+
+
+def test_copies_near_their_original_only(spark):
+    # Each copy is at 0.981 to the original, in a direction of its own.
+    rng = np.random.default_rng(6)
+    hub = np.eye(64)[0]
+    aside = rng.normal(size=(4000, 64)) * (1 - hub)
+    copies = 0.981 * hub + np.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([hub[None], copies, rng.normal(size=(1000, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    counts = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame, 0.98).collect()}
+    assert counts[0] == 4000 and got == {i: (n, 0 if i <= 4000 else i) for i, n in enumerate(counts.tolist())}
