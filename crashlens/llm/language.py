@@ -24,12 +24,16 @@ LONGEST_GRAM = 4
 
 
 class LanguageModel(NamedTuple):
-    """``rows`` maps words and n-grams (between spaces at a word's ends) to rows of ``logs``."""
+    """``words`` and ``grams`` (between spaces at a word's ends) lead to rows of ``logs``.
+
+    ``seen`` tells for each word in which languages it was found.
+    """
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     logs: np.ndarray
+    seen: np.ndarray
 
 
 def learn_languages(docs: DataFrame, training_docs: int = 5000, vocabulary: int = 100_000) -> LanguageModel:
@@ -60,7 +64,8 @@ def learn_languages(docs: DataFrame, training_docs: int = 5000, vocabulary: int
 
     both = np.concatenate([logs(of_words, dict.fromkeys(of_words, 0)), logs(of_grams, {g: len(g) for g in of_grams})])
     known = {word: i for i, word in enumerate(of_words)}
-    return LanguageModel(languages, known, {g: len(known) + i for i, g in enumerate(of_grams)}, both.astype(np.float32))
+    seen = np.array([*of_words.values()]).reshape(len(known), len(languages)) > 0
+    return LanguageModel(languages, known, {g: len(known) + i for i, g in enumerate(of_grams)}, both.astype(np.float32), seen)
 
 
 def grams_of(word: str) -> Counter:
@@ -112,14 +117,49 @@ def with_language(docs: DataFrame, model: LanguageModel, id: str = "doc_id", tex
     return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(score, f"`{id}` {kind}, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` whose text is in a learned language with a probability of ``least_score`` or more."""
+def known_share(text: str, language: str, model: LanguageModel) -> float:
+    """The share of the different words of ``text`` that were found in ``language``.
+
+    Two known words are added, as two or three unknown ones alone say little.
+    """
+    words = set(WORD.findall(text.lower()))
+    rows = [row for row in map(model.words.get, words) if row is not None]
+    return float(model.seen[rows, model.languages.index(language)].sum() + 2) / (len(words) + 2)
+
+
+def least_known_share(docs: DataFrame, model: LanguageModel, sample: int = 1000) -> float:
+    """Half the known share that 99 % of labelled ``docs`` reach; 0 if there are none.
+
+    ``docs`` should not be those that ``model`` was learned from. About ``sample`` of each
+    language are measured.
+    """
+    labelled = docs.where(F.col("lang").isin(model.languages) & F.col("text").isNotNull())
+    ids = sample_ids(labelled.select("doc_id", "lang"), "lang", sample).select("doc_id").distinct()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["text"].to_pylist(), batch["lang"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([known_share(*pair, model) for pair in pairs], pa.float64())], ["share"])
+
+    shares = labelled.join(ids, "doc_id", "left_semi").select("text", "lang").mapInArrow(measure, "share double")
+    return (shares.agg(F.percentile_approx("share", 0.01)).first()[0] or 0.0) / 2
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, least_known: float, least_score: float = 0.5) -> DataFrame:
+    """``docs`` whose text is in a learned language with a probability of ``least_score`` or more.
+
+    The probability only compares learned languages, so at least the share ``least_known`` of
+    the words must be known too. Other languages and strings of letters fail that, unless they
+    have only a few words.
+    """
     names = docs.columns
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (identify(t.as_py(), model) for t in batch["text"])
-            yield batch.filter(pa.array([lang != "und" and score >= least_score for lang, score in found], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            found = ((text, *identify(text, model)) for text in texts)
+            fits = [lang != "und" and score >= least_score and known_share(text, lang, model) >= least_known for text, lang, score in found]
+            yield batch.filter(pa.array(fits, pa.bool_()))
 
     return docs.select(names).mapInArrow(choose, docs.schema)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.language import learn_languages, with_language
+from crashlens.llm.language import in_known_language, learn_languages, least_known_share, with_language
 from crashlens.llm.mixing import mixed
 from crashlens.llm.sharding import cheapest_transfers, documents_in_shards
 from crashlens.llm.toxicity import chain_marginals, learn_toxicity, with_toxicity
@@ -74,6 +74,22 @@ def test_languages_of_held_out_texts(spark):
     assert learn_languages(docs.limit(0)).languages == []
 
 
+def test_texts_in_no_learned_language_go(spark):
+    # Made-up languages of 300 words each, and texts of random letters.
+    rng = random.Random(7)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(3, 8)))
+    words = {"aa": [word("abeilmno") for _ in range(300)], "bb": [word("achkrstuz") for _ in range(300)]}
+    text = lambda lang: " ".join(rng.choices(words[lang], k=40))
+    schema = "doc_id long, text string, lang string"
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 60)], schema)
+    model = learn_languages(docs.where("doc_id < 90"))
+    least = least_known_share(docs.where("doc_id >= 90"), model)
+    junk = [(200 + i, " ".join(word("abcdefghijklmnopqrstuvwxyz") for _ in range(40)), "aa") for i in range(50)]
+    mixed_in = docs.union(spark.createDataFrame([*junk, (300, None, "aa"), (301, "12", "aa")], schema))
+    assert {r["doc_id"] for r in in_known_language(mixed_in, model, least).collect()} == set(range(120))
+    assert least_known_share(docs.limit(0), model) == 0
+
+
 def test_chain_marginals_equal_those_of_all_taggings():
     rng = np.random.default_rng(2)
     scores, moves = rng.normal(size=(1, 7)), rng.normal(size=(2, 2))
