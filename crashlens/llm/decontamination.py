@@ -106,10 +106,14 @@ def contamination(
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without those that hold a window of a benchmark item."""
-    bad = contamination(docs, benchmark, window).where("n_hit > 0").select(F.xxhash64("doc_id").alias("_doc"))
-    bad = kept(bad.distinct(), "benchmark-documents")
-    return docs.join(bad, F.xxhash64("doc_id") == F.col("_doc"), "left_anti")
+    """``docs`` without those that hold a window of a benchmark item.
+
+    Documents are told apart by id and text, as ids may be null or repeated.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = contamination(docs.select(key.alias("_doc"), "text"), benchmark, window, id="_doc")
+    bad = kept(found.where("n_hit > 0").select("_doc").distinct(), "benchmark-documents")
+    return docs.join(bad, key == F.col("_doc"), "left_anti")
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
