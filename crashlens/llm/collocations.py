@@ -5,14 +5,16 @@ where the piece of text ends. Only whole windows are counted. Summing their coun
 last column, then over the last two, and so on (a ROLLUP) gives the counts of all shorter
 phrases, since each place of a phrase begins exactly one window.
 
-Most windows occur once and say nothing about frequent phrases. So pairs of neighbouring words
-are counted first, by hash, and a window is also padded from its first rare pair on. No
-phrase that occurs often enough holds a rare pair, so the counts of those phrases stay exact.
+Most windows occur once and say nothing about frequent phrases. So runs of two words are
+counted first, by hash, then runs of three whose parts are frequent, and a window is also
+padded from where it can no longer be frequent. Occurrences of frequent phrases are never
+cut, so their counts stay exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,44 +23,53 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import kept, read
-from crashlens.llm.words import ascii_lower
 
 #: Texts are cut into pieces at these characters; no phrase reaches over them.
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-#: Size of the filter of frequent pairs, in bits. A fuller filter only lets more pairs through.
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+#: What texts go through as UTF-8: ends of pieces become line feeds, and tabs blanks.
+CLEAN = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
+#: Size of a filter of frequent runs, in bits. A fuller filter only lets more runs through.
 FILTER_BITS = 1 << 27
 #: Tokens that are worked on at a time.
 CHUNK = 1 << 20
 
 
 class Numbers(dict):
-    """Numbers words from 1 in the order in which they are looked up; 0 ends a piece, -1 is no word."""
+    """Numbers words in the order in which they are looked up; 0 ends a piece, and -1 is no word."""
 
     def __init__(self):
-        super().__init__({"\n": 0, "": -1})
+        super().__init__({"\n": 0})
         self.hashes = [0]
 
     def __missing__(self, word: str) -> int:
-        self[word] = number = len(self.hashes)
+        if not word:
+            return -1
+        self[word] = number = len(self)
         self.hashes.append(xxhash.xxh64_intdigest(word))
         return number
 
 
-def word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, list]]:
-    """Whole texts as word numbers, each with its language's number, the words and their hashes.
+class Chunk(NamedTuple):
+    """Some whole texts as word numbers, each with the number of its language."""
 
-    Texts come in ``text`` with pieces apart by line feeds and words by blanks.
-    """
-    def chunk() -> tuple:
-        ids = np.concatenate(texts)
+    ids: np.ndarray
+    langs: np.ndarray
+    words: list[str]
+    hashes: np.ndarray
+    names: list[str]
+
+
+def word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """The words of ``text`` with A to Z in lower case, in chunks of bounded size but for single texts."""
+    def chunk() -> Chunk:
         langs = np.repeat(np.array(of), [len(t) for t in texts])
-        words = pa.array(["\n", *list(numbers)[2:]], pa.string())
-        return ids, langs, words, np.array(numbers.hashes, np.uint64), list(names)
+        return Chunk(np.concatenate(texts), langs, list(numbers), np.array(numbers.hashes, np.uint64), list(names))
 
     numbers, names, texts, of, size = Numbers(), {}, [], [], 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words = text.split(" ")
+            # Bytes know only ASCII letters as letters.
+            words = text.encode().lower().translate(CLEAN).replace(b"\n", b" \n ").decode().split(" ")
             ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
             texts.append(np.append(ids[ids >= 0], 0))
             of.append(names.setdefault(lang, len(names)))
@@ -70,26 +81,45 @@ def word_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield chunk()
 
 
-def pair_places(ids: np.ndarray, langs: np.ndarray, hashes: np.ndarray, names: list) -> np.ndarray:
-    """The place in the filter of each word with its next one; 0 where there is none in the piece."""
-    seeds = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)[langs[:-1]]
-    mixed = (hashes[ids[:-1]] * np.uint64(0x9E3779B97F4A7C15) + seeds) ^ hashes[ids[1:]]
-    mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-    places = (mixed >> np.uint64(37)).astype(np.int64) % FILTER_BITS + 1
-    return np.append(np.where((ids[:-1] > 0) & (ids[1:] > 0), places, 0), 0)
+def runs(chunk: Chunk, filters: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... ``longest`` words: whether the run from each word on can be frequent, and its place in a filter.
 
+    ``filters`` are those for two words, three, and so on, as far as they are known.
+    """
+    def moved(values: np.ndarray, by: int) -> np.ndarray:
+        return np.append(values[by:], np.zeros(min(by, len(values)), values.dtype))
+
+    own = chunk.hashes[chunk.ids]
+    seeds = np.array([xxhash.xxh64_intdigest(name) for name in chunk.names], np.uint64)
+    mixed, fine = own + seeds[chunk.langs], chunk.ids > 0
+    yield fine, chunk.ids
+    for size in range(2, longest + 1):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + moved(own, size - 1)
+        places = ((mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(37)).astype(np.int64)
+        fine = fine & moved(fine, 1)
+        if size - 2 < len(filters):
+            fine = fine & ((filters[size - 2][places >> 3] >> (places & 7)) & 1).astype(bool)
+        yield fine, places
+
+
+def frequent_runs(texts: DataFrame, least: int, filters: list[np.ndarray]) -> np.ndarray:
+    """The next filter: a bit for each place on which ``least`` runs or more fall.
+
+    Only runs that pass ``filters`` in all their parts are counted.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(filters)
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """The filter: a bit for each place on which ``least`` pairs or more fall, from place 1."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, langs, _, hashes, names in word_chunks(batches):
-            found, counts = np.unique(pair_places(ids, langs, hashes, names), return_counts=True)
+        for chunk in word_chunks(batches):
+            *_, (fine, at) = runs(chunk, known.value, len(known.value) + 2)
+            found, counts = np.unique(at[fine], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["place", "n"])
 
-    often = texts.mapInArrow(places, "place bigint, n bigint").where("place > 0").groupBy("place").agg(F.sum("n").alias("n"))
-    parts = often.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    often = texts.mapInArrow(places, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    place = F.col("place") + 1  # the bitmap functions number bits from 1
+    parts = often.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(place).alias("part"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
+    for row in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
         start = (row["part"] - 1) * len(row["bits"])
         bits[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     return bits
@@ -101,36 +131,32 @@ def phrase_counts(docs: DataFrame, least: int, longest: int = 4, lang: str = "la
     Holds all phrases of up to ``longest`` words with ``a`` of ``least`` or more; ``n`` is
     the number of words in the language. A null language is ``und``; null texts have no words.
     """
-    lower = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), PIECE_ENDS, " \n ")
-    texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.translate(lower, "\t", " ").alias("text"))
+    texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     columns = [f"w{i}" for i in range(1, longest + 1)]
-    filter_bits = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    filters: list[np.ndarray] = []
+    for _ in range(2, longest):
+        filters.append(frequent_runs(texts, least, filters))
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = filter_bits.value
-        for ids, langs, words, hashes, names in word_chunks(batches):
-            places = np.maximum(pair_places(ids, langs, hashes, names) - 1, 0)
-            goes_on = (ids > 0) & (np.append(ids[1:], 0) > 0) & ((bits[places >> 3] >> (places & 7)) & 1).astype(bool)
+        for chunk in word_chunks(batches):
+            length = sum(fine.astype(np.int64) for fine, _ in runs(chunk, known.value, longest))
             # Words alone in their window are counted here, the others one by one.
-            alone = (ids > 0) & ~goes_on
-            single, counts = np.unique(langs[alone] * len(words) + ids[alone], return_counts=True)
-            at = np.flatnonzero(goes_on)
-            lead, inside = [ids[at]], np.ones(len(at), bool)
-            for k in range(1, longest):
-                before, after = (np.minimum(at + step, len(ids) - 1) for step in (k - 1, k))
-                inside = inside & goes_on[before]
-                lead.append(np.where(inside, ids[after], 0))
-            none = np.zeros(len(single), np.int64)
-            columns_of = [np.concatenate([a, b]) for a, b in zip(lead, [single % len(words), *[none] * (longest - 1)])]
-            taken = [words.take(pa.array(column, mask=column == 0)) for column in columns_of]
-            of = pa.array(names, pa.string()).take(pa.array(np.concatenate([langs[at], single // len(words)])))
-            times = pa.array(np.concatenate([np.ones(len(at), np.int64), counts]))
+            size, at = len(chunk.words), np.flatnonzero(length > 1)
+            alone = length == 1
+            single, counts = np.unique(chunk.langs[alone] * size + chunk.ids[alone], return_counts=True)
+            lead = [np.where(length[at] > k, chunk.ids[np.minimum(at + k, len(length) - 1)], 0) for k in range(longest)]
+            lead = [np.append(column, single % size if k == 0 else single * 0) for k, column in enumerate(lead)]
+            words, names = pa.array(chunk.words, pa.string()), pa.array(chunk.names, pa.string())
+            taken = [words.take(pa.array(column, mask=column == 0)) for column in lead]
+            of = names.take(pa.array(np.append(chunk.langs[at], single // size)))
+            times = pa.array(np.append(np.ones(len(at), np.int64), counts))
             yield pa.RecordBatch.from_arrays([of, *taken, times], ["lang", *columns, "n"])
 
     schema = ", ".join(["lang string", *[f"{c} string" for c in columns], "n bigint"])
     counted = texts.mapInArrow(windows, schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed"))
-    # The bits of grouping_id are the columns summed over; a window that ends before its last kept column is padded there.
+    # grouping_id has a bit for each column summed over. A window that ends before the last other column is padded there.
     size = longest - F.bit_count("summed")
     last = F.coalesce(*[F.when(size == i, F.col(c).isNotNull()) for i, c in enumerate(columns, 1)], F.lit(True))
     often = summed.where((size >= 0) & last & ((F.col("a") >= least) | (size == 0)))
