@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import kept, read
@@ -30,7 +30,7 @@ END = "\n"
 BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 #: Classes of common tokens and tokens in each; one more class holds all other tokens.
 WIDTH = 32
-#: Rows of weights for classes and for tokens within their class.
+#: Rows of weights for classes and for tokens within their class, powers of two.
 ROWS = 1 << 13, 1 << 14
 #: Tokens that are scored or learned from at a time.
 BLOCK = 1 << 14
@@ -97,9 +97,12 @@ def count_tokens(docs: DataFrame, text: str = "text", most: int = 300_000) -> Da
 
 
 def common_tokens(counts: DataFrame, most: int = 100_000) -> Vocabulary:
-    """The ``most`` commonest tokens; ties go to the smaller word."""
+    """The commonest tokens, at most ``most``; of those with equal counts all are taken or none."""
     tokens, types = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    rows = counts.orderBy(F.desc("c"), "word").limit(most).collect()
+    upto = F.sum("n").over(Window.orderBy(F.desc("c")))  # over the few counts that occur, not the tokens
+    enough = counts.groupBy("c").agg(F.count("*").alias("n")).withColumn("upto", upto).where(F.col("upto") <= most)
+    least = enough.agg(F.min("c")).first()[0]
+    rows = sorted(counts.where(F.col("c") >= F.lit(least)).collect(), key=lambda r: (-r["c"], r["word"]))
     padded = np.zeros(max(len(rows), WIDTH * WIDTH) + 1, np.int64)
     padded[: len(rows)] = [r["c"] for r in rows]
     return Vocabulary([r["word"] for r in rows], padded, tokens, types)
@@ -116,15 +119,18 @@ class Numbers(dict):
         return self.unknown
 
 
-def histories(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashed history of each token of a text, once for each feature."""
-    one, two = np.append(start, ids[:-1]), np.append([start, start], ids[:-2])[: len(ids)]
+def histories(ids: np.ndarray, starts: np.ndarray, before: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed history of each token, once for each feature; ``before`` stands before each text."""
+    one = np.append(before, ids[:-1])
+    one[starts] = before
+    two = np.append(before, one[:-1])
+    two[starts] = before
     mixed = one * 0x9E3779B1 + 1, (one * 0x85EBCA77 + two * 0xC2B2AE3D) + 2, two * 0x27D4EB2F + 3
     return tuple((m ^ (m >> 15)) * 0x2C1B3C6D & 0x7FFFFFFF for m in mixed)
 
 
 def rows_of(history: np.ndarray, of_class: np.ndarray | int, rows: int) -> np.ndarray:
-    return (((history + of_class * 0x165667B1) >> 7) % rows).astype(np.uint16)
+    return (((history + of_class * 0x165667B1) >> 7) & (rows - 1)).astype(np.uint16)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -192,9 +198,9 @@ def texts_of(batches: Iterator[pa.RecordBatch], numbers: Numbers) -> Iterator[Te
             unknown.append(Counter(tokens[i] for i in np.flatnonzero(ids[-1] == numbers.unknown)))
             size += len(tokens)
             if size >= 16 * BLOCK or at == len(batch):
-                past = tuple(np.concatenate(p) for p in zip(*[histories(t, numbers.unknown + 1) for t in ids]))
-                starts = np.cumsum([0, *[len(t) for t in ids[:-1]]])
-                yield Texts(batch.slice(first, at - first), np.concatenate(ids), past, starts, unknown)
+                starts, joined = np.cumsum([0, *[len(t) for t in ids[:-1]]]), np.concatenate(ids)
+                past = histories(joined, starts, numbers.unknown + 1)
+                yield Texts(batch.slice(first, at - first), joined, past, starts, unknown)
                 first, size, ids, unknown = at, 0, [], []
 
 

@@ -52,7 +52,7 @@ def test_small_vocabularies_leave_scores_as_they_are(spark):
     docs = spark.createDataFrame(documents(60), SCHEMA)
     counts = count_tokens(docs, most=5)
     scores = []
-    for most in (3, 100_000):
+    for most in (4, 100_000):
         vocabulary = common_tokens(counts, most)
         found = log_chances(docs, counts, vocabulary, learned(docs, vocabulary), "doc_id")
         scores.append(sorted(((r["doc_id"], r["n_known"], round(r["base_score"], 6)) for r in found.collect()), key=repr))
@@ -65,7 +65,7 @@ def test_chances_of_all_tokens_add_up_to_one(spark, size):
     vocabulary = Vocabulary([f"w{i}" for i in range(size)], counts, int(counts.sum()), size)
     docs = spark.createDataFrame([(" ".join(f"w{i * k % size}" for i in range(500)),) for k in range(1, 5)], "text string")
     weights = learned(docs, vocabulary, rounds=1)
-    past = [np.repeat(p[-1:], size) for p in histories(np.array([1, 2, 0]), len(counts))]
+    past = [np.repeat(p[-1:], size) for p in histories(np.array([1, 2, 0]), np.array([0]), len(counts))]
     of_class, _, classes, common, _, places = chances(np.arange(size), past, weights)
     inner = np.log(counts[:size] + 1) - np.log(vocabulary.others)
     inner[common] = places[np.arange(len(common)), common % WIDTH]
