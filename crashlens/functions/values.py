@@ -75,3 +75,10 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double, NULL when ``whole`` is 0."""
     w = _c(whole)
     return F.when(w != 0, _c(part).cast("double") / w.cast("double"))
+
+
+def local_micros(col: ColumnOrName) -> Column:
+    """Microseconds from 1970 on the clock of a local time, whatever zone the session is in."""
+    c = _c(col)
+    seconds = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
