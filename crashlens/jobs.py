@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import crash_reports as cr
 from crashlens.plans import fixed_questions as fq
 from crashlens.plans import free_text as ft
-from crashlens.plans import hotspots, models, networks
+from crashlens.plans import case_files, columns, counties, hotspots, models, networks, patterns, places, release
 from crashlens.plans import licences as lc
 from crashlens.plans import persons as pp
 from crashlens.plans import quality as qa
@@ -23,8 +23,9 @@ from crashlens.operators.pairs import OWN_UNIT
 from crashlens.plans.report import analysis_report, run_fixed_questions
 from crashlens.plans import report
 from crashlens.session import job_folder
+from crashlens.sources import linked_store
 from crashlens.sources.crash_store import crash_table, merge_reports
-from crashlens.sources.tables import BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
+from crashlens.sources.tables import ALL_TABLES, BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
 
 
 def _tables(spark: SparkSession, folder: str) -> CrashTables:
@@ -408,3 +409,60 @@ def injury_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     path = job_folder(spark, "injury_severity_model") + "/model"
     return models.injury_severity_model(t.primary_person, t.units, t.crashes, path)
+
+
+# --- jobs over all tables, and their outputs -----------------------------------------------
+# ``output`` names the folder to write to, which a rerun replaces. Without it, a new one below
+# the shared folder is taken.
+
+def linked_crash_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return linked_store.linked_crash_store({name: t[name] for name in ALL_TABLES}, output or job_folder(spark, "linked_crash_store"))
+
+
+def crash_case_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write one document per crash and return them as stored."""
+    t = _tables(spark, folder)
+    files = case_files.crash_case_files(t.crashes, t.units, t.primary_person, t.charges, t.damages)
+    return _stored(files, output or job_folder(spark, "crash_case_files"))
+
+
+def public_person_release(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the person records for publication and return them as stored."""
+    t = _tables(spark, folder)
+    return _stored(release.public_person_release(t.primary_person, t.crashes), output or job_folder(spark, "public_person_release"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return columns.raw_column_profile({name: t[name] for name in ALL_TABLES})
+
+
+def fatal_crash_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return patterns.fatal_crash_patterns(t.crashes, t.units)
+
+
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return places.secondary_crashes(_tables(spark, folder).crashes)
+
+
+def significant_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    return places.significant_hot_spots(_tables(spark, folder).crashes)
+
+
+def county_crash_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return counties.county_crash_forecast(_tables(spark, folder).crashes)
+
+
+def county_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return counties.county_level_shifts(_tables(spark, folder).crashes)
+
+
+def adjusted_county_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return counties.adjusted_county_risk(_tables(spark, folder).crashes)

@@ -31,10 +31,12 @@ def test_top_lists_are_broadcast(spark, data_root):
 
 WRITING_OR_ITERATIVE = {
     "fixed_questions_batch", "dedupe_repeated_rows", "quarantine_bad_counts", "crash_profile_table",
+    "crash_case_files", "linked_crash_store", "public_person_release",
     "shared_vin_crash_components", "crash_hotspot_clusters", "fatality_risk_model", "injury_severity_model",
 }
+# Levels of a county's months are found by dynamic programming in a pandas function.
 # Charge text needs Unicode NFKC, which runs as an Arrow-batched pandas UDF.
-PYTHON_ALLOWED = {"charge_category_counts", "charge_text_frequency", "approx_top_charge_texts", "top_charges_by_county"}
+PYTHON_ALLOWED = {"charge_category_counts", "charge_text_frequency", "approx_top_charge_texts", "top_charges_by_county", "county_level_shifts"}
 
 
 def _job_names():

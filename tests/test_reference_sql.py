@@ -6,18 +6,21 @@ import pytest
 
 from crashlens import jobs
 from crashlens.plans import (
+    counties,
     crash_reports,
     fixed_questions,
     free_text,
     licences,
     networks,
     persons,
+    places,
     profiles,
     quality,
+    release,
     report,
     vehicles,
 )
-from crashlens.sources import tables
+from crashlens.sources import linked_store, tables
 from tests.conftest import assert_same, duckdb_rows
 
 JOB_NAMES = {"analysis_report": "analysis_report_job"}
@@ -25,7 +28,11 @@ JOB_NAMES = {"analysis_report": "analysis_report_job"}
 
 def _reference_sql() -> dict[str, str]:
     out = {}
-    for mod in (fixed_questions, crash_reports, vehicles, persons, free_text, licences, quality, profiles, report, networks, tables):
+    modules = (
+        counties, crash_reports, fixed_questions, free_text, licences, linked_store, networks, persons, places, profiles, quality,
+        release, report, tables, vehicles,
+    )
+    for mod in modules:
         for name, value in vars(mod).items():
             if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str):
                 out[name[:-4].lower()] = value
