@@ -77,9 +77,7 @@ def fatal_no_airbag_makes(
     """
     dead = crash_counts(persons, where=above_zero("DEATH_CNT") & (F.col("PRSN_AIRBAG_ID") == airbag), key=pair_key)
     makes = crash_counts(units, by=["VEH_MAKE_ID"], where=F.col("VEH_MAKE_ID") != "NA", key=pair_key)
-    counts = joined_row_counts([makes, dead], by=["VEH_MAKE_ID"], key=pair_key)
-    ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_MAKE_ID").asc()], k)
-    return ranked.select("rank", F.col("VEH_MAKE_ID").alias("make"), "match_count")
+    return _leading_makes(joined_row_counts([makes, dead], by=["VEH_MAKE_ID"], key=pair_key), k)
 
 
 def licensed_hit_and_run_vehicles(
@@ -111,9 +109,7 @@ def leading_non_female_state(
     """
     people = crash_counts(persons, where=F.col("PRSN_GNDR_ID") != excluded, key=pair_key)
     states = crash_counts(units, by=["VEH_LIC_STATE_ID"], key=pair_key)
-    counts = joined_row_counts([states, people], by=["VEH_LIC_STATE_ID"], key=pair_key)
-    ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_LIC_STATE_ID").asc_nulls_last()], 1)
-    return ranked.select(F.col("VEH_LIC_STATE_ID").alias("state"), "match_count")
+    return _leading_state(joined_row_counts([states, people], by=["VEH_LIC_STATE_ID"], key=pair_key))
 
 
 def makes_by_casualties(units: DataFrame, first: int = 3, last: int = 5) -> DataFrame:
@@ -128,10 +124,7 @@ def makes_by_casualties(units: DataFrame, first: int = 3, last: int = 5) -> Data
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(casualties).alias("casualties"))
     )
-    ranked = top_k(
-        totals, [F.col("casualties").desc_nulls_last(), F.col("VEH_MAKE_ID").asc()], last, first_rank=first
-    )
-    return ranked.select("rank", F.col("VEH_MAKE_ID").alias("make"), "casualties")
+    return _makes_by_total(totals, first, last)
 
 
 def leading_ethnicity_by_style(
@@ -240,8 +233,12 @@ def commonest_states_and_colours(
     Both lists come from one count of units per (state, colour), a table bounded by the two
     code lists, so ``units`` is scanned once for both. Each list is ``limit``-bounded.
     """
-    state, colour = F.col("VEH_LIC_STATE_ID"), F.col("VEH_COLOR_ID")
     pairs = units.groupBy("VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(F.count(F.lit(1)).alias("_n"))
+    return _commonest(pairs, n_states, n_colours)
+
+
+def _commonest(pairs: DataFrame, n_states: int, n_colours: int) -> tuple[DataFrame, DataFrame]:
+    state, colour = F.col("VEH_LIC_STATE_ID"), F.col("VEH_COLOR_ID")
 
     def top(col: Column, keep: Column, k: int) -> DataFrame:
         counts = pairs.groupBy(col).agg(F.sum(F.when(keep, F.col("_n"))).alias("_k"))
@@ -268,33 +265,97 @@ def speeding_makes(
     commonest states but never matches. Makes NA and NULL are ranked like any other.
     """
     states, colours = commonest_states_and_colours(units, n_states, n_colours)
-    eligible = units.join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi").join(
-        F.broadcast(colours), "VEH_COLOR_ID", "left_semi"
-    )
     sides = [
-        crash_counts(eligible, by=["VEH_MAKE_ID"]),
+        crash_counts(_of_codes(units, states, colours), by=["VEH_MAKE_ID"]),
         crash_counts(charges, where=F.col("CHARGE").contains(charge_text)),
         crash_counts(persons, where=F.col("DRVR_LIC_TYPE_ID").isin(*licence_types)),
     ]
-    counts = joined_row_counts(sides, by=["VEH_MAKE_ID"])
+    return _leading_makes(joined_row_counts(sides, by=["VEH_MAKE_ID"]), k)
+
+
+def _of_codes(rows: DataFrame, states: DataFrame, colours: DataFrame) -> DataFrame:
+    """The rows of listed states and colours; both lists are bounded by a ``limit``."""
+    of_state = rows.join(F.broadcast(states), "VEH_LIC_STATE_ID", "left_semi")
+    return of_state.join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
+
+
+def _leading_makes(counts: DataFrame, k: int) -> DataFrame:
     ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_MAKE_ID").asc_nulls_last()], k)
     return ranked.select("rank", F.col("VEH_MAKE_ID").alias("make"), "match_count")
 
 
+def _leading_state(counts: DataFrame) -> DataFrame:
+    ranked = top_k(counts, [F.col("match_count").desc(), F.col("VEH_LIC_STATE_ID").asc_nulls_last()], 1)
+    return ranked.select(F.col("VEH_LIC_STATE_ID").alias("state"), "match_count")
+
+
+def _makes_by_total(totals: DataFrame, first: int, last: int) -> DataFrame:
+    ranked = top_k(totals, [F.col("casualties").desc_nulls_last(), F.col("VEH_MAKE_ID").asc()], last, first_rank=first)
+    return ranked.select("rank", F.col("VEH_MAKE_ID").alias("make"), "casualties")
+
+
+def person_tally(persons: DataFrame) -> DataFrame:
+    """What several questions ask of the persons of a crash, in one row per crash."""
+    deaths, licence = whole_number("DEATH_CNT"), F.col("DRVR_LIC_TYPE_ID")
+    return persons.groupBy("CRASH_ID").agg(
+        F.sum(F.when((F.col("PRSN_GNDR_ID") == "MALE") & (deaths > 0), deaths)).alias("male_deaths"),
+        F.count_if((deaths > 0) & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")).alias("dead"),
+        F.count_if(F.col("PRSN_GNDR_ID") != "FEMALE").alias("not_female"),
+        F.count_if(licence.isin(*HIT_AND_RUN_LICENCES)).alias("hit_and_run_licences"),
+        F.count_if(licence.isin(*SPEEDING_LICENCES)).alias("speeding_licences"),
+    )
+
+
+def code_tally(units: DataFrame, people: DataFrame, charges: DataFrame) -> DataFrame:
+    """Units, casualties and pairs for each combination of make, style, state and colour that occurs.
+
+    Units are counted per crash before they meet ``people`` of :func:`person_tally`, so a hot
+    crash is a row per combination. The result is bounded by the code lists, not the crashes.
+    """
+    codes = ["VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID"]
+    casualties = whole_number("DEATH_CNT") + whole_number("TOT_INJRY_CNT")
+    per_crash = units.groupBy("CRASH_ID", *codes).agg(F.count(F.lit(1)).alias("n"), F.sum(casualties).alias("casualties"))
+    speeding = crash_counts(charges, where=F.col("CHARGE").contains("SPEED"), name="speeding")
+    met = per_crash.join(people, "CRASH_ID", "left").join(speeding, "CRASH_ID", "left")
+    n = F.col("n")
+    return met.groupBy(*codes).agg(
+        F.sum(n).alias("n"),
+        F.sum("casualties").alias("casualties"),
+        F.sum(n * F.col("dead")).alias("dead_pairs"),
+        F.sum(n * F.col("not_female")).alias("not_female_pairs"),
+        F.sum(n * F.col("speeding_licences") * F.col("speeding")).alias("speeding_rows"),
+    )
+
+
 def all_answers(tables) -> dict[str, DataFrame]:
-    """The ten answers, keyed by question name, from a mapping of input tables."""
+    """The ten standard answers, keyed by question name, from a mapping of input tables.
+
+    Persons are read three times and units five times for all ten: most questions are
+    answered from two stored tallies, one row per crash and one per combination of codes.
+    """
     u, p, c, d = tables["units"], tables["primary_person"], tables["charges"], tables["damages"]
+    people = person_tally(p).checkpoint()
+    codes = code_tally(u, people, c).checkpoint()
+
+    def matches(rows: DataFrame, by: str, pairs: str) -> DataFrame:
+        counts = rows.groupBy(by).agg(F.sum(pairs).cast("bigint").alias("match_count"))
+        return counts.where("match_count > 0")
+
+    named = codes.where(F.col("VEH_MAKE_ID") != "NA")
+    two_wheelers = F.sum(F.when(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE"), F.col("n")))
+    licensed = people.where("hit_and_run_licences > 0").select("CRASH_ID", F.lit(HIT_AND_RUN_LICENCES[0]).alias("DRVR_LIC_TYPE_ID"))
+    states, colours = _commonest(codes.groupBy("VEH_LIC_STATE_ID", "VEH_COLOR_ID").agg(F.sum("n").alias("_n")), 25, 10)
     return {
-        "multi_fatality_crashes": multi_fatality_crashes(p),
-        "two_wheeler_units": two_wheeler_units(u),
-        "fatal_no_airbag_makes": fatal_no_airbag_makes(u, p),
-        "licensed_hit_and_run_vehicles": licensed_hit_and_run_vehicles(u, p),
-        "leading_non_female_state": leading_non_female_state(u, p),
-        "makes_by_casualties": makes_by_casualties(u),
+        "multi_fatality_crashes": people.agg(F.count_if(F.col("male_deaths") > 2).alias("crash_count")),
+        "two_wheeler_units": codes.agg(F.coalesce(two_wheelers, F.lit(0)).cast("bigint").alias("unit_count")),
+        "fatal_no_airbag_makes": _leading_makes(matches(named, "VEH_MAKE_ID", "dead_pairs"), 5),
+        "licensed_hit_and_run_vehicles": licensed_hit_and_run_vehicles(u, licensed),
+        "leading_non_female_state": _leading_state(matches(codes, "VEH_LIC_STATE_ID", "not_female_pairs")),
+        "makes_by_casualties": _makes_by_total(named.groupBy("VEH_MAKE_ID").agg(F.sum("casualties").alias("casualties")), 3, 5),
         "leading_ethnicity_by_style": leading_ethnicity_by_style(u, p),
         "alcohol_zip_codes": alcohol_zip_codes(u, p),
         "insured_severe_damage_crashes": insured_severe_damage_crashes(d, u),
-        "speeding_makes": speeding_makes(c, p, u),
+        "speeding_makes": _leading_makes(matches(_of_codes(codes, states, colours), "VEH_MAKE_ID", "speeding_rows"), 5),
     }
 
 

@@ -48,12 +48,16 @@ def read_table(
     fmt: str = "parquet",
     name: str | None = None,
     required: Iterable[str] = (),
+    multi_line: bool = False,
+    malformed: str | None = None,
 ) -> DataFrame:
     """Read one table and check that the ``required`` columns are present by name.
 
     CSV is read with its header, every field as nullable text and no type inference, in
     permissive mode: an empty field becomes NULL, short rows are padded with NULL and long
-    rows are cut to the header's width.
+    rows are cut to the header's width. With ``malformed``, a column of that name holds the
+    raw text of such rows. A large file is read by many tasks, each from a line's start on, so
+    values must not hold line breaks unless ``multi_line`` gives each file to one task.
     """
     label = name or path
     if fmt not in FORMATS:
@@ -64,13 +68,16 @@ def read_table(
             reader.option("header", True)
             .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
         )
     try:
         df = reader.load(path)
     except AnalysisException as exc:
         raise InputError(f"input {label!r} cannot be read from {path}: {exc}") from exc
+    if fmt == "csv" and malformed:
+        columns = df.schema.add(malformed, "string")
+        df = reader.option("columnNameOfCorruptRecord", malformed).schema(columns).load(path)
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise InputError(f"input {label!r} lacks required column(s) {', '.join(missing)}")

@@ -54,3 +54,18 @@ def test_no_cartesian_plans_and_python_only_where_needed(spark, data_root, name)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_the_ten_answers_share_their_scans(spark, data_root, monkeypatch):
+    """Counts the scans of the stored tallies and of the answers taken from them."""
+    from crashlens.plans import fixed_questions as fq
+    from crashlens.sources.tables import CrashTables
+
+    frame = type(spark.range(0))
+    plans, store = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(plan_text(df)) or store(df, *a, **k))
+    answers = fq.all_answers(CrashTables(spark, str(data_root / "sf0.001")))
+    text = "".join([*plans, *map(plan_text, answers.values())])
+    scans = [line for line in text.splitlines() if "FileScan" in line]
+    assert sum("/primary_person.parquet" in line for line in scans) == 3
+    assert sum("/units.parquet" in line for line in scans) == 5

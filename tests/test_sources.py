@@ -56,8 +56,8 @@ def test_extract_round_trip_is_exact(spark, scratch):
     csv = f"{scratch}/csv/charges"
     (source.select(*reversed(source.columns)).coalesce(1).write.option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv))
-    counts = ingest_extracts(spark, {"charges": csv}, f"{scratch}/tables")
-    assert [tuple(r) for r in counts.collect()] == [("charges", 14)]
+    counts = ingest_extracts(spark, {"charges": csv}, f"{scratch}/tables", multi_line=True)
+    assert [tuple(r) for r in counts.collect()] == [("charges", 14, 0)]
     written = spark.read.parquet(f"{scratch}/tables/charges")
     assert dict(written.dtypes)["CRASH_ID"] == "bigint"
     assert matching_rows(written, source).first()[0] == 14
@@ -145,3 +145,17 @@ def test_a_column_removed_between_two_reads_is_missed(spark, scratch):
     spark.sql("SELECT 1L AS CRASH_ID").write.mode("overwrite").parquet(path)
     with pytest.raises(InputError, match="CHARGE"):
         read_table(spark, path, required=["CHARGE"])
+
+
+def test_malformed_rows_are_counted_and_large_files_split(spark, scratch):
+    lines = ["CRASH_ID,CHARGE", *[f"{i},SPEEDING {i}" for i in range(20000)], "1", "2,A,EXTRA", '3,"B, C"']
+    path = write_text(f"{scratch}/charges.csv", "\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert read_table(spark, path, "csv").rdd.getNumPartitions() > 3
+        counts = ingest_extracts(spark, {"charges": path}, f"{scratch}/tables").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in counts] == [("charges", 20003, 2)]
+    rows = spark.read.parquet(f"{scratch}/tables/charges").where("CRASH_ID in (1, 2, 3) and not CHARGE like 'SPEED%' or CHARGE is null")
+    assert sorted((tuple(r) for r in rows.collect())) == [(1, None), (2, "A"), (3, "B, C")]
