@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.samples import held_out, sample_ids
@@ -39,14 +39,17 @@ class LanguageModel(NamedTuple):
 def learn_languages(docs: DataFrame, training_docs: int = 5000, vocabulary: int = 100_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``training_docs`` documents of each language.
 
-    Rows without a text or language are ignored. The model holds the ``vocabulary`` commonest
-    pairs of word and language, and the n-grams of those words.
+    Rows without a text or language are ignored. The model holds the commonest words of each
+    language, and their n-grams: an equal share of ``vocabulary`` pairs of word and language
+    for each, and what some languages leave for the others.
     """
     labelled = docs.where("lang is not null and text is not null")
     ids = sample_ids(labelled.select("doc_id", "lang"), "lang", training_docs).select("doc_id").distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = labelled.join(ids, "doc_id", "left_semi").select("lang", words.alias("word")).groupBy("lang", "word").count()
-    common = counts.orderBy(F.desc("count"), "word", "lang").limit(vocabulary).collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
+    common = ranked.orderBy("rank", "lang").limit(vocabulary).select("lang", "word", "count").collect()
 
     languages = sorted({r["lang"] for r in common})
     place = {language: i for i, language in enumerate(languages)}

@@ -66,7 +66,8 @@ def licence_notices(
     ``n_words``; ``places``, the first word of every place where a phrase stands;
     ``phrase_labels``; and ``notices``, the label, first and last word and covered share of
     each notice found. A notice counts when at least ``coverage`` of its runs stand within
-    ``shift`` diagonals of each other, in order, with all its runs that are in ``telling``.
+    ``shift`` diagonals of each other, in order, with all its runs that are in ``telling``. A
+    run that a text repeats counts once.
     Phrases need three words or more. Null texts have no words. Repeated rows and null ids
     keep a row each; other columns are ignored.
     """
@@ -86,6 +87,7 @@ def licence_notices(
         F.first("telling").alias("telling"),
         F.collect_set(F.when(F.col("tells"), F.col("gram"))).alias("told"),
         F.count("template").alias("votes"),
+        F.collect_set("at").alias("matched"),
         F.min("pos").alias("start"),
         F.max("pos").alias("end"),
     )
@@ -103,7 +105,7 @@ def licence_notices(
         F.collect_list(F.when(whole, F.col("diagonal"))).alias("places"),
         F.min("start").alias("first"),
         (F.max("end") + GRAM - 1).alias("last"),
-        F.least(F.lit(1.0), F.sum("votes") / F.first("length")).alias("share"),
+        (F.size(F.array_distinct(F.flatten(F.collect_list("matched")))) / F.first("length")).alias("share"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("told")))) == F.first("telling")).alias("told"),
     )
     found = ~F.col("exact") & F.col("told") & (F.col("share") >= coverage)

@@ -142,15 +142,19 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def documents_in_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """``docs`` written to ``shards`` shards of equal bytes and read again, with ``shard`` and ``slot``.
+    """``docs`` written to ``shards`` shards of equal bytes and read again.
 
-    At first, each source lies whole in one shard.
+    At first, each source lies whole in one shard. Adds ``old_shard``, ``shard`` and ``slot``,
+    in place of columns with these names; others may have any.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    moved = resharded(docs, F.crc32(F.col("source").cast("binary")) % shards, size, "doc_id", shards)
+    size = F.coalesce(F.octet_length("doc.text"), F.lit(0)) + 1
+    old = F.crc32(F.col("doc.source").cast("binary")) % shards
+    moved = resharded(docs.select(F.struct("*").alias("doc")), old, size, "doc.doc_id", shards)
     folder = job_folder(docs.sparkSession, "llm/shards")
-    write_shards(moved, folder, "doc_id", only_changed=False)
-    return read_shards(docs.sparkSession, folder, moved.schema)
+    write_shards(moved, folder, "doc.doc_id", only_changed=False)
+    added = ["old_shard", "shard", "slot"]
+    own = [F.col(f"doc.`{c}`") for c in docs.columns if c not in added]
+    return read_shards(docs.sparkSession, folder, moved.schema).select(*own, *added)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,10 +167,15 @@ def simhash_groups(docs: DataFrame, shingle: int, most_bits: int, doc: str = "do
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """``docs`` without those that are near copies of one with a smaller ``doc_id``."""
-    groups = simhash_groups(docs, shingle, most_bits)
-    extra = kept(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the first in the order of the table.
+
+    Rows are numbered, so their ids may be null or repeated. All null and wordless texts are
+    one group. Columns may have any names; the group is found by ``text``.
+    """
+    numbered = kept(docs.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("doc")), "simhash-documents")
+    groups = simhash_groups(numbered, shingle, most_bits, doc="n", text="doc.text")
+    extra = kept(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("n")), "simhash-copies")
+    return numbered.join(extra, "n", "left_anti").select("doc.*")
 
 
 def hex_digits(value: Column) -> Column:

@@ -80,10 +80,12 @@ def telling_features(texts: list[list[str]], toxic: list[bool], purity: float =
     return chosen
 
 
-def chain_marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For chains of equal length, the chance of tag 1 at each word and of each move between tags.
+def chain_marginals(scores: np.ndarray, moves: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For many chains, the chance of tag 1 at each word and of each move between tags.
 
-    ``scores[chain, word]`` speaks for tag 1. Forward and backward messages are normalised.
+    ``scores[chain, word]`` speaks for tag 1. Shorter chains are padded at their ends, where
+    ``inside`` is False; what stands there says nothing about the words before it. Forward
+    and backward messages are normalised.
     """
     n, length = scores.shape
     step, emit = np.exp(moves), np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=2)
@@ -95,6 +97,8 @@ def chain_marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray,
         ahead[:, t] /= ahead[:, t].sum(1, keepdims=True)
     for t in range(length - 2, -1, -1):
         back[:, t] = (back[:, t + 1] * emit[:, t + 1]) @ step.T
+        if inside is not None:
+            back[~inside[:, t + 1], t] = 1
         back[:, t] /= back[:, t].sum(1, keepdims=True)
     both = ahead * back
     pairs = ahead[:, :-1, :, None] * step * (back * emit)[:, 1:, None, :]
@@ -104,7 +108,7 @@ def chain_marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray,
 def fit_chain(
     texts: list[list[str]], tagged: list[list[bool]], length: int = 16, most_pieces: int = 5000, rounds: int = 100
 ) -> tuple[dict[str, float], float, np.ndarray]:
-    """Weights, bias and moves that make the given tags likely, on pieces of ``length`` words.
+    """Weights, bias and moves that make the given tags likely, on pieces of up to ``length`` words.
 
     Only features of toxic words get weights; other words have the bias alone. It learns from
     up to ``most_pieces`` pieces with such features and as many without.
@@ -113,22 +117,24 @@ def fit_chain(
     none = len(known)
     rows = {w: row for w in set().union(*texts) if min(row := [known.get(f, none) for f in features(w)]) < none}
     # Pieces are places until they are chosen: as lists of words, those of all texts would take much memory.
-    places = np.array([(i, at) for i, words in enumerate(texts) for at in range(0, len(words) - length + 1, length)])
+    places = np.array([(i, at) for i, words in enumerate(texts) for at in range(0, len(words), length)])
     if not known or not len(places):
         return {}, -20.0, np.zeros((2, 2))
     hot = np.array([not rows.keys().isdisjoint(texts[i][at : at + length]) for i, at in places])
     spread = [same[:: len(same) // most_pieces + 1] for same in (np.flatnonzero(hot), np.flatnonzero(~hot))]
     pieces = [(texts[i][at : at + length], tagged[i][at : at + length]) for i, at in places[np.concatenate(spread)]]
     plain = [none] * len(features(""))
-    x, y = np.array([[rows.get(w, plain) for w in words] for words, _ in pieces]), np.array([marks for _, marks in pieces], float)
-    old = np.stack([1 - y, y], axis=2)
+    x = np.array([[rows.get(w, plain) for w in words] + [plain] * (length - len(words)) for words, _ in pieces])
+    y = np.array([marks + [False] * (length - len(marks)) for _, marks in pieces], float)
+    inside = np.arange(length) < np.array([[len(words)] for words, _ in pieces])
+    old = np.stack([1 - y, y], axis=2) * inside[:, :, None]
     seen = np.einsum("nta,ntb->ab", old[:, :-1], old[:, 1:])
     params = np.concatenate([np.zeros(none + 1), [-4.0], np.zeros(4)])  # one for each feature, none, bias, moves
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for k in range(1, rounds + 1):
         params[none] = 0
-        chance, pairs = chain_marginals(params[:none + 1][x].sum(2) + params[none + 1], params[none + 2 :].reshape(2, 2))
-        error = y - chance
+        chance, pairs = chain_marginals(params[:none + 1][x].sum(2) + params[none + 1], params[none + 2 :].reshape(2, 2), inside)
+        error, pairs = (y - chance) * inside, pairs * inside[:, 1:, None, None]
         slope = np.concatenate([
             np.bincount(x.ravel(), np.repeat(error.ravel(), x.shape[2]), none + 1), [error.sum()], (seen - pairs.sum((0, 1))).ravel()
         ]) - 0.1 * params

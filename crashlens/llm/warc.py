@@ -111,14 +111,14 @@ def read_frame(path: str, offset: int, size: int) -> bytes:
 
 
 def first_equal_pages(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id, refers_to`` for pages whose payload an earlier page has too.
+    """``page_id, digest, refers_to`` for pages whose payload one with a smaller id has too.
 
     ``pages`` has ``page_id``, ``digest`` and ``n_bytes``; shorter payloads don't count.
     """
     long = kept(pages.where(F.col("n_bytes") >= least_bytes).select("page_id", "digest"), "page-digests")
     firsts = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     firsts = kept(firsts.select("digest", "refers_to"), "page-copies")
-    return long.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return long.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_bundles(
@@ -134,7 +134,8 @@ def write_bundles(
     Of pages with equal payloads of ``least_bytes`` or more, the one with the smallest id is
     stored and the others refer to it. A frame closes at ``frame_bytes`` and a file at
     ``file_bytes``. Null pages are empty. A page without an id is always stored whole, and its
-    record has no number. Each try of a task writes files of its own, and only those of
+    record has no number. Pages that share an id are told apart by their payloads and have a
+    record each. Each try of a task writes files of its own, and only those of
     successful tries are in the index.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -163,7 +164,7 @@ def write_bundles(
                 file.write(seek_table(frames))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*index), schema)], schema=schema)
 
-    return kept(rows.join(copies, "page_id", "left").mapInArrow(write, INDEX), "warc-index")
+    return kept(rows.join(copies, ["page_id", "digest"], "left").mapInArrow(write, INDEX), "warc-index")
 
 
 def read_bundles(files: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:

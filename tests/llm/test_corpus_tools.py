@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from crashlens.llm.language import in_known_language, learn_languages, least_known_share, with_language
 from crashlens.llm.mixing import mixed
 from crashlens.llm.sharding import cheapest_transfers, documents_in_shards
+from crashlens.llm.simhash import without_near_copies
 from crashlens.llm.toxicity import chain_marginals, learn_toxicity, with_toxicity
-from crashlens.llm.warc import read_bundles, write_bundles
+from crashlens.llm.warc import parse_records, read_bundles, read_frame, read_seek_table, write_bundles
 
 DOCS = "doc_id long, text string, lang string, source string, shard string, tokens int"
 
@@ -98,6 +99,8 @@ def test_chain_marginals_equal_those_of_all_taggings():
         weight = np.exp(scores[0] @ tags + sum(moves[a, b] for a, b in zip(tags, tags[1:])))
         total, toxic = total + weight, toxic + weight * np.array(tags)
     assert np.allclose(chain_marginals(scores, moves)[0][0], toxic / total)
+    padded = np.append(scores, rng.normal(size=(1, 3)), axis=1)
+    assert np.allclose(chain_marginals(padded, moves, np.arange(10)[None] < 7)[0][0, :7], toxic / total)
 
 
 def test_toxic_words_of_held_out_texts(spark):
@@ -114,3 +117,60 @@ def test_toxic_words_of_held_out_texts(spark):
     for r in with_toxicity(new, model).collect():
         toxic = r["doc_id"] < 10 and r["doc_id"] % 2 == 0
         assert (r["score"] >= 0.5) == toxic and len(r["spans"]) == 2 * toxic
+
+
+def test_toxicity_is_learned_from_short_comments(spark):
+    rng = random.Random(9)
+
+    def text(bad: bool) -> str:
+        words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(rng.randint(5, 14))]
+        return " ".join([*words, *["grumbler"] * bad])  # stands in for an insult
+
+    docs = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(200)], "doc_id long, text string")
+    model = learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    new = spark.createDataFrame([(i, text(i % 2 == 0)) for i in range(40)], "doc_id long, text string")
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in with_toxicity(new, model).collect())
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    rng = random.Random(3)
+    word = lambda letters: "".join(rng.choices(letters, k=6))
+    common = [(i, " ".join(word("abcdefgh") for _ in range(40)), "aa") for i in range(300)]
+    rare = [(1000 + i, "oxu zyx wuz", "bb") for i in range(5)]
+    model = learn_languages(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"), vocabulary=50)
+    assert model.languages == ["aa", "bb"] and {"oxu", "zyx", "wuz"} <= set(model.words) and len(model.words) == 50
+
+
+def test_pages_that_share_an_id_keep_their_texts(spark, scratch):
+    one, two = "first " * 40, "second " * 40
+    pages = spark.createDataFrame([(1, "a", one), (2, "b", one), (2, "c", two), (3, "d", two), (3, "d", two)], "page_id long, url string, html string")
+    got = read_bundles(write_bundles(pages, f"{scratch}/warc")).collect()
+    assert sorted((r["page_id"], r["url"], r["refers_to"] or 0, (r["payload"] or b"").decode()) for r in got) == [
+        (1, "a", 0, one), (2, "b", 1, ""), (2, "c", 0, two), (3, "d", 2, ""), (3, "d", 2, ""),
+    ]
+
+
+def test_single_records_are_read_through_the_index(spark, scratch):
+    html = {i: f"page {i} " * (i + 1) for i in range(60)}
+    pages = spark.createDataFrame([(i, "u", h) for i, h in html.items()], "page_id long, url string, html string")
+    for r in write_bundles(pages, f"{scratch}/warc", frame_bytes=900).collect():
+        offset, size = read_seek_table(r["file"])[r["frame"]]
+        record = read_frame(r["file"], offset, size)[r["offset"] : r["offset"] + r["length"]]
+        (found,) = parse_records(record)
+        assert (found["page_id"], found["payload"].decode()) == (r["page_id"], html[r["page_id"]])
+
+
+def test_columns_with_the_names_of_intermediate_ones_survive(spark):
+    columns = ["part", "of", "at", "shift", "row", "size", "tie", "n", "doc", "slot"]
+    rows = [(i, f"text {i} " * 9, "s", *[i] * len(columns)) for i in range(30)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {', '.join(f'`{c}` int' for c in columns)}")
+    got = documents_in_shards(docs, shards=3).collect()
+    assert sorted(tuple(r[c] for c in columns[:-1]) for r in got) == [(i,) * 9 for i in range(30)]
+    assert sorted(map(tuple, without_near_copies(docs, most_bits=0).collect())) == rows
+
+
+def test_near_copies_with_null_and_repeated_ids(spark):
+    copy, clean = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, copy), (1, copy), (2, copy), (2, clean), (None, copy), (None, "thirteen fourteen fifteen sixteen")]
+    left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert [tuple(r) for r in left.collect()] == [(1, copy), (2, clean), (None, rows[5][1])]
