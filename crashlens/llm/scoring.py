@@ -133,20 +133,35 @@ def rows_of(history: np.ndarray, of_class: np.ndarray | int, rows: int) -> np.nd
     return (((history + of_class * 0x165667B1) >> 7) & (rows - 1)).astype(np.uint16)
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+def summed(table: np.ndarray, rows: list[np.ndarray], bias: np.ndarray) -> np.ndarray:
+    """The logits of each token: its bias and the weights of its features."""
+    logits = table.take(rows[0], axis=0)
+    for more in rows[1:]:
+        logits += table.take(more, axis=0)
+    logits += bias
     return logits
 
 
+def softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chances up to a factor, and that factor for each row. Biases are log counts, which don't overflow."""
+    odds = np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    return odds, 1 / (odds @ np.ones(odds.shape[1], odds.dtype))
+
+
+def log_chance(found: tuple[np.ndarray, np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The log chance of the entry ``at`` in each row of a ``softmax``."""
+    odds, factor = found
+    return np.log(np.maximum(odds[np.arange(len(at)), at] * factor, 1e-37))
+
+
 def chances(ids: np.ndarray, past: tuple[np.ndarray, ...], weights: Weights) -> tuple:
-    """For a block of tokens the log chances of classes and, for common tokens, of places, with their rows."""
+    """For a block of tokens the odds of classes and, for common tokens, of places, with their rows."""
     of_class = np.minimum(ids // WIDTH, WIDTH)
     rows = [rows_of(p, 0, ROWS[0]) for p in past]
-    classes = log_softmax(weights.class_bias + sum(weights.classes[r] for r in rows))
+    classes = softmax(summed(weights.classes, rows, weights.class_bias))
     common = np.flatnonzero(of_class < WIDTH)
     inner = [rows_of(p[common], of_class[common] + 1, ROWS[1]) for p in past]
-    places = log_softmax(weights.place_bias[of_class[common]] + sum(weights.within[r] for r in inner))
+    places = softmax(summed(weights.within, inner, weights.place_bias.take(of_class[common], axis=0)))
     return of_class, rows, classes, common, inner, places
 
 
@@ -156,17 +171,16 @@ def move(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.nd
     ordered = rows[order]
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     if len(rows):
-        total, own = np.add.reduceat(slopes[order], starts, axis=0), ordered[starts]
-        squares[own] += (total * total).mean(1)
-        table[own] += rate * total / np.sqrt(squares[own] + 1.0)[:, None]
+        total, own = np.add.reduceat(slopes.take(order, axis=0), starts, axis=0), ordered[starts]
+        squares[own] += np.einsum("ij,ij->i", total, total) / total.shape[1]
+        table[own] += total * (rate / np.sqrt(squares[own] + 1.0)).astype(np.float32)[:, None]
 
 
 def learn(ids: np.ndarray, past: tuple[np.ndarray, ...], weights: Weights, squares: tuple, rate: float) -> None:
     """A gradient step on a block of tokens; changes ``weights``."""
     of_class, rows, classes, common, inner, places = chances(ids, past, weights)
-    slopes = -np.exp(classes)
+    slopes, deeper = (odds * -factor[:, None] for odds, factor in (classes, places))
     slopes[np.arange(len(ids)), of_class] += 1
-    deeper = -np.exp(places)
     deeper[np.arange(len(common)), ids[common] % WIDTH] += 1
     for r, i in zip(rows, inner):
         move(weights.classes, squares[0], r, slopes, rate)
@@ -222,7 +236,7 @@ def learned(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds:
         columns = [pa.array(range(len(parts)), pa.int32()), pa.array([tokens] * len(parts), pa.int64()), pa.array(parts, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "tokens", "change"])
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, list] = {}
         for batch in batches:
             for row in batch.to_pylist():
@@ -238,7 +252,7 @@ def learned(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds:
         known = context.broadcast((vocabulary, weights))
         now = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == part)
         moves = now.mapInArrow(lambda batches, known=known: changes(batches, known), schema)
-        rows = sorted(moves.repartition("piece").mapInArrow(summed, schema).collect())
+        rows = sorted(moves.repartition("piece").mapInArrow(added_up, schema).collect())
         if rows:
             change = np.concatenate([np.frombuffer(r["change"], np.float32) / np.float32(r["tokens"]) for r in rows])
             classes, within = np.split(change, [weights.classes.size])
@@ -264,8 +278,8 @@ def log_chances(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
             for part, ids, past in some.blocks():
                 of_class, _, classes, common, _, places = chances(ids, past, weights)
                 inner = plain[ids] - np.log(vocabulary.others)
-                inner[common] = places[np.arange(len(common)), ids[common] % WIDTH]
-                logs[part] = classes[np.arange(len(ids)), of_class] + inner
+                inner[common] = log_chance(places, ids[common] % WIDTH)
+                logs[part] = log_chance(classes, of_class) + inner
             sums = [np.add.reduceat(v, some.starts) for v in (np.ones(len(logs), int), vocabulary.counts[some.ids] > 0, plain[some.ids], logs)]
             new = pa.array([list(c.items()) for c in some.unknown], pa.map_(pa.string(), pa.int64()))
             columns = [some.rows["id"], pa.array(sums[0]), pa.array(sums[1].astype(int)), pa.array(sums[2]), pa.array(sums[3]), new]

@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from crashlens.llm.scoring import Numbers, Vocabulary, WIDTH, chances, common_tokens, count_tokens, histories, learned
+from crashlens.llm.scoring import Numbers, Vocabulary, WIDTH, chances, common_tokens, count_tokens, histories, learned, log_chance
 from crashlens.llm.scoring import log_chances, score_documents
 
 SCHEMA = "doc_id bigint, text string, lang string, at int, word string"
@@ -68,9 +68,9 @@ def test_chances_of_all_tokens_add_up_to_one(spark, size):
     past = [np.repeat(p[-1:], size) for p in histories(np.array([1, 2, 0]), np.array([0]), len(counts))]
     of_class, _, classes, common, _, places = chances(np.arange(size), past, weights)
     inner = np.log(counts[:size] + 1) - np.log(vocabulary.others)
-    inner[common] = places[np.arange(len(common)), common % WIDTH]
-    new = classes[0, WIDTH] - np.log(vocabulary.others)
-    assert abs(np.exp(classes[np.arange(size), of_class] + inner).sum() + np.exp(new) - 1) < 1e-3
+    inner[common] = log_chance(places, common % WIDTH)
+    new = log_chance(classes, np.full(size, WIDTH))[0] - np.log(vocabulary.others)
+    assert abs(np.exp(log_chance(classes, of_class) + inner).sum() + np.exp(new) - 1) < 1e-3
     assert np.abs(weights.classes).max() > 0
 
 
