@@ -1,10 +1,17 @@
-"""Near-duplicate vectors, by comparing all that can be near each other.
+"""Near-duplicate vectors, by sorted projection passes and an exact search for the rest.
 
-Vectors of one label are sorted by their nearest pivot, one of a few vectors of the table,
-and cut into blocks. Near vectors have nearly the same angle to every pivot, so two blocks
-whose angles to a pivot lie too far apart hold no near vectors. All other pairs of blocks are
-compared in full, each by one task. Where vectors have no groups, that is nearly all pairs of
-a label, and the work grows with the square of its vectors.
+Each pass sorts all vectors by random hashes of their own, joined into one key, so that near
+vectors mostly stand close together, and compares each vector with the ``WINDOW`` next ones.
+A pair is counted by the first pass that brings it into a window. Links of all passes are
+joined into groups.
+
+Some near vectors never meet in a window, for instance the thousands of copies of one vector
+that lie on all sides of it. To find them, vectors of one label are sorted by their nearest
+pivot, one of a few vectors of the table, and cut into blocks. Near vectors have nearly the
+same angle to every pivot, so two blocks whose angles to a pivot lie too far apart hold no
+near vectors. All other pairs of blocks are compared in full, each by one task, leaving out
+pairs that met in a window. Where vectors have no groups, that is nearly all pairs of a
+label, and the work grows with the square of its vectors.
 """
 
 from __future__ import annotations
@@ -21,6 +28,11 @@ from pyspark.sql import functions as F
 from crashlens.llm.components import components, spanning_stars
 from crashlens.llm.tables import kept, part_starts, placed, read
 
+#: Times that vectors are sorted, and the next vectors that each is compared with.
+PASSES = 4
+WINDOW = 32
+#: Random hashes in a sort key, each a bit: the side of a random plane that a vector lies on.
+HASHES = 63
 PIVOTS = 16
 #: Blocks that a table is cut into, unless they would hold more than ``BLOCK_NUMBERS`` numbers.
 BLOCKS = 32
@@ -36,11 +48,21 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def with_angles(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with ``angles``, those to each pivot; 0 to pivots of another length."""
+def sort_keys(rows: np.ndarray) -> np.ndarray:
+    """For each row one sort key a pass: ``HASHES`` random hashes, the first one leading."""
+    planes = np.random.default_rng(rows.shape[1]).standard_normal((PASSES, rows.shape[1], HASHES))
+    bits = 1 << np.arange(HASHES - 1, -1, -1, dtype=np.int64)
+    return np.stack([(rows @ plane > 0) @ bits for plane in planes], axis=1)
+
+
+def with_keys(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with ``keys``, one for each pass, and ``angles`` to each pivot.
+
+    Angles to pivots of another length are 0.
+    """
     chosen = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = [unit_rows(pd.Series([np.array(r["vector"])]))[0] for r in chosen]
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in vectors.schema)}, angles array<double>"
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -49,9 +71,68 @@ def with_angles(vectors: DataFrame) -> DataFrame:
                 for i, pivot in enumerate(pivots):
                     if len(pivot) == length:
                         angles[:, i] = np.arccos(np.clip(rows @ pivot, -1, 1))
-                yield same.assign(angles=list(angles))
+                yield same.assign(keys=list(sort_keys(rows)), angles=list(angles))
+
+    return vectors.mapInPandas(measure, ", ".join([*fields, "keys array<bigint>", "angles array<double>"]))
 
-    return vectors.mapInPandas(measure, schema)
+
+def in_order(rows: DataFrame, order: list, name: str) -> DataFrame:
+    """``rows`` kept with ``place``, their number from 0 in the order of ``order``."""
+    rows = placed(rows, order, name)
+    starts = F.broadcast(part_starts(rows, before=F.count("*")))  # a row for each task of the sort
+    return rows.join(starts, "part").withColumn("place", F.col("before") + F.col("row")).drop("part", "row", "before")
+
+
+def links_of(ids: np.ndarray, counts: np.ndarray, links: list[np.ndarray]) -> pd.DataFrame:
+    """``id, n_links, parent`` of the linked ``ids``; ``parent`` is the smallest id that ``links`` lead to."""
+    pairs = pd.DataFrame(np.concatenate([np.empty((0, 2), np.int64), *links]), columns=["child", "parent"])
+    stars = next(spanning_stars(iter([pairs])))
+    found = pd.DataFrame({"id": ids, "n_links": counts.astype(np.int64)})
+    found = found[found["n_links"] > 0]
+    above = dict(zip(stars["child"].tolist(), stars["parent"].tolist()))
+    return found.assign(parent=[above.get(i, i) for i in found["id"].tolist()])
+
+
+def near_in_windows(run: pd.DataFrame, number: int, start: int, least_cosine: float) -> pd.DataFrame:
+    """``id, n_links, parent`` of near vectors in one window of pass ``number``.
+
+    ``run`` holds vectors of one label and length that follow one another in that pass. Pairs
+    that met in an earlier pass, or that end before place ``start``, are counted elsewhere.
+    """
+    run = run.iloc[np.argsort(run["places"].str[number].to_numpy())]
+    ids, copies = run["id"].to_numpy(), run["copies"].to_numpy(np.float64)
+    places, units = np.stack(run["places"].to_numpy()), unit_rows(run["vector"])
+    counts, links = np.zeros(len(run)), []
+    for step in range(1, min(WINDOW, len(run) - 1) + 1):
+        near = np.einsum("ij,ij->i", units[:-step], units[step:]) >= least_cosine
+        near &= places[step:, number] >= start
+        near &= (np.abs(places[step:, :number] - places[:-step, :number]) > WINDOW).all(axis=1)
+        i = np.flatnonzero(near)
+        counts[i] += copies[i + step]
+        counts[i + step] += copies[i]
+        links.append(np.stack([ids[i], ids[i + step]], axis=1))
+    return links_of(ids, counts, links)
+
+
+def links_in_passes(rows: DataFrame, size: int, least_cosine: float) -> DataFrame:
+    """``id, n_links, parent`` of the near vectors that meet in a window of any pass.
+
+    ``rows`` has ``places``, those of a vector in each pass. Each pass is cut into runs of
+    ``size`` vectors, which also get the last ``WINDOW`` ones of the run before.
+    """
+    size = max(size, WINDOW)
+    runs = F.flatten(F.transform("places", lambda place, number: F.transform(
+        F.array_distinct(F.array(F.floor(place / size), F.floor((place + WINDOW) / size))),
+        lambda run: F.struct(number.alias("number"), run.alias("run")),
+    )))
+
+    def compare(batch: pd.DataFrame) -> pd.DataFrame:
+        number, start = int(batch["number"].iat[0]), int(batch["run"].iat[0]) * size
+        same = batch.groupby(["label", batch["vector"].map(len)])
+        return pd.concat([near_in_windows(run, number, start, least_cosine) for _, run in same])
+
+    rows = rows.select("id", "copies", "label", "vector", "places", F.inline(runs))
+    return rows.groupBy("number", "run").applyInPandas(compare, "id bigint, n_links bigint, parent bigint")
 
 
 def block_pairs(rows: DataFrame, least_cosine: float) -> DataFrame:
@@ -87,12 +168,12 @@ def connecting_links(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
 def near_in_blocks(left: pd.DataFrame, right: pd.DataFrame | None, least_cosine: float) -> pd.DataFrame:
     """``id, n_links, parent`` of the near vectors between two blocks, or within ``left``.
 
-    All have one label and length. ``parent`` is the smallest id that the links found here lead to.
+    All have one label and length. Pairs that met in a window of any pass are left out.
     """
     sides = [left] if right is None else [left, right]
     units, ids = [unit_rows(x["vector"]) for x in sides], [x["id"].to_numpy() for x in sides]
     copies, counts = [x["copies"].to_numpy(np.float64) for x in sides], [np.zeros(len(x)) for x in sides]
-    links = [np.empty((0, 2), np.int64)]
+    places, links = [np.stack(x["places"].to_numpy()) for x in sides], []
     for i in range(0, len(left), TILE):
         for j in range(i if right is None else 0, len(sides[-1]), TILE):
             rows, columns = slice(i, i + TILE), slice(j, j + TILE)
@@ -100,31 +181,34 @@ def near_in_blocks(left: pd.DataFrame, right: pd.DataFrame | None, least_cosine:
             once = right is None and i == j
             if once:
                 np.fill_diagonal(near, False)
+            a, b = np.nonzero(near)
+            met = (np.abs(places[0][rows][a] - places[-1][columns][b]) <= WINDOW).any(axis=1)
+            near[a[met], b[met]] = False
             if near.any():
                 counts[0][rows] += near @ copies[-1][columns]
                 if not once:
                     counts[-1][columns] += copies[0][rows] @ near
                 links.append(connecting_links(near, ids[0][rows], ids[-1][columns]))
-    stars = next(spanning_stars(iter([pd.DataFrame(np.concatenate(links), columns=["child", "parent"])])))
-    found = pd.DataFrame({"id": np.concatenate(ids), "n_links": np.concatenate(counts).astype(np.int64)})
-    found = found[found["n_links"] > 0]
-    above = dict(zip(stars["child"].tolist(), stars["parent"].tolist()))
-    return found.assign(parent=[above.get(i, i) for i in found["id"].tolist()])
+    return links_of(np.concatenate(ids), np.concatenate(counts), links)
 
 
 def near_links(vectors: DataFrame, least_cosine: float) -> DataFrame:
-    """``id, n_links, parent`` for each vector and pair of blocks with vectors near it.
+    """``id, n_links, parent`` for each vector and run or pair of blocks with vectors near it.
 
     ``vectors`` has ``id, copies, label, vector`` without nulls. The sum of ``n_links`` counts
     the near rows of the same label, and the links to ``parent`` connect all near vectors.
     """
     n, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     size = max(1, min(-(-n // BLOCKS), BLOCK_NUMBERS // (longest or 1)))
+    rows = with_keys(vectors).withColumn("places", F.array().cast("array<bigint>"))
+    for number in range(PASSES):
+        rows = in_order(rows, ["label", F.size("vector"), F.col("keys")[number], "id"], "vector-pass")
+        rows = rows.withColumn("places", F.array_append("places", F.col("place"))).drop("place")
+    met = kept(links_in_passes(rows, size, least_cosine), "vector-windows")
+
     nearest = F.array_min("angles")
     order = ["label", F.size("vector"), F.array_position("angles", nearest), nearest, "id"]
-    rows = placed(with_angles(vectors), order, "vector-order")
-    starts = F.broadcast(part_starts(rows, before=F.count("*")))  # a row for each task of the sort
-    rows = rows.join(starts, "part").withColumn("block", F.floor((F.col("before") + F.col("row")) / size))
+    rows = in_order(rows.drop("keys"), order, "vector-order").withColumn("block", F.floor(F.col("place") / size))
     pairs = block_pairs(rows, least_cosine)
     pairs = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
 
@@ -138,8 +222,9 @@ def near_links(vectors: DataFrame, least_cosine: float) -> DataFrame:
                 found.append(near_in_blocks(left, right, least_cosine))
         return pd.concat(found)
 
-    rows = rows.select("id", "copies", "label", "vector", "block").join(pairs, "block")
-    return kept(rows.groupBy("a", "b").applyInPandas(compare, "id bigint, n_links bigint, parent bigint"), "vector-near")
+    rows = rows.select("id", "copies", "label", "vector", "places", "block").join(pairs, "block")
+    rest = rows.groupBy("a", "b").applyInPandas(compare, "id bigint, n_links bigint, parent bigint")
+    return met.union(kept(rest, "vector-near"))
 
 
 def near_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from crashlens.llm.components import components
-from crashlens.llm.embeddings import near_vectors
+from crashlens.llm.embeddings import PASSES, links_in_passes, near_vectors, sort_keys, unit_rows
 from crashlens.llm.simhash import fingerprint, simhash_groups, without_near_copies
 
 
@@ -71,3 +72,18 @@ def test_copies_near_their_original_only(spark):
     frame = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame, 0.98).collect()}
     assert counts[0] == 4000 and got == {i: (n, 0 if i <= 4000 else i) for i, n in enumerate(counts.tolist())}
+
+
+def test_sorted_passes_meet_most_pairs_and_count_each_once(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1000, 32))
+    vectors = np.concatenate([vectors, vectors + rng.normal(size=vectors.shape) * 0.15])
+    unit = unit_rows(pd.Series(list(vectors)))
+    keys = sort_keys(unit)
+    places = np.stack([np.argsort(np.argsort(keys[:, i])) for i in range(PASSES)], axis=1)
+    rows = [(i, 1, "a", vectors[i].tolist(), places[i].tolist()) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "id long, copies long, label string, vector array<double>, places array<long>")
+    found = links_in_passes(frame, 300, 0.98).groupBy("id").sum("n_links").collect()
+    near = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert all(n <= near[i] for i, n in found)
+    assert sum(n for _, n in found) >= 0.9 * near.sum() > 900
