@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import crash_reports as cr
 from crashlens.plans import fixed_questions as fq
 from crashlens.plans import free_text as ft
-from crashlens.plans import case_files, columns, counties, hotspots, models, networks, patterns, places, release
+from crashlens.plans import case_files, columns, counties, drivers, history, hotspots, models, networks, patterns, places, release
 from crashlens.plans import licences as lc
 from crashlens.plans import persons as pp
 from crashlens.plans import quality as qa
@@ -23,7 +23,7 @@ from crashlens.operators.pairs import OWN_UNIT
 from crashlens.plans.report import analysis_report, run_fixed_questions
 from crashlens.plans import report
 from crashlens.session import job_folder
-from crashlens.sources import linked_store
+from crashlens.sources import county_packs, linked_store
 from crashlens.sources.crash_store import crash_table, merge_reports
 from crashlens.sources.tables import ALL_TABLES, BATCH_INPUTS, CrashTables, folder_paths, read_inputs, table_row_counts
 
@@ -433,6 +433,16 @@ def public_person_release(spark: SparkSession, folder: str, output: str | None =
     return _stored(release.public_person_release(t.primary_person, t.crashes), output or job_folder(spark, "public_person_release"))
 
 
+def crash_report_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the history of all crash reports and return it as stored."""
+    return _stored(history.crash_report_history(_tables(spark, folder).crashes), output or job_folder(spark, "crash_report_history"))
+
+
+def county_data_packs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return county_packs.county_data_packs({name: t[name] for name in ALL_TABLES}, output or job_folder(spark, "county_data_packs"))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.parquet(path)
@@ -466,3 +476,12 @@ def county_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjusted_county_risk(spark: SparkSession, folder: str) -> DataFrame:
     return counties.adjusted_county_risk(_tables(spark, folder).crashes)
+
+
+def ambulance_post_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return places.ambulance_post_sites(_tables(spark, folder).crashes)
+
+
+def driver_fault_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return drivers.driver_fault_ratios(t.units, t.primary_person)

@@ -1,8 +1,10 @@
-"""Crashes near one another: those that follow an earlier one, and areas where they cluster."""
+"""Crashes near one another: those that follow an earlier one, areas where they cluster, and posts close to many."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.values import local_micros
@@ -82,6 +84,61 @@ def significant_hot_spots(crashes: DataFrame, least_z: float = 2.58, cells_per_d
     return scored.where(F.col("z_score") >= least_z).select("lat_cell", "lon_cell", "crash_count", "z_score")
 
 
+def sites_in_reach(crashes: DataFrame, km: float, cells_per_degree: int) -> DataFrame:
+    """``n, sites`` for each place with serious crashes: their number, and the cells whose centre is within ``km``.
+
+    Sites are the map cells with a serious crash. Places meet them by cell: each place looks
+    at the cells around it, all round the globe if it is near a pole.
+    """
+    cols = ["LATITUDE", "LONGITUDE", "CRASH_SEV_ID"]
+    current = latest_reports(crashes.select("CRASH_ID", "RPT_VERSION", *cols), cols).where(captured())
+    serious = current.where(F.col("CRASH_SEV_ID").isin("FATAL", "INCAPACITATING INJURY"))
+    # NaN sorts above all numbers, so it fails the test as well.
+    on_map = serious.where((F.abs("LATITUDE") <= 90) & (F.abs("LONGITUDE") <= 180))
+    places = on_map.groupBy(F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon")).agg(F.count("*").alias("n"))
+
+    cell = [F.floor(F.col(c) * cells_per_degree).cast("int").alias(f"{c}_cell") for c in ("lat", "lon")]
+    around = 360 * cells_per_degree
+    sites = places.select(*cell).distinct().withColumn("meridian", F.pmod("lon_cell", F.lit(around)))
+    reach = math.degrees(km / EARTH_KM)
+    near_pole = F.abs("lat") + 2 * reach + 1 / cells_per_degree >= 90
+    width = F.when(~near_pole, F.degrees(F.asin(F.sin(F.radians(F.lit(reach))) / F.cos(F.radians("lat")))))
+    cells = lambda c, by: F.sequence(F.floor((F.col(c) - by) * cells_per_degree).cast("int"), F.floor((F.col(c) + by) * cells_per_degree).cast("int"))
+    meridians = F.when(near_pole, F.sequence(F.lit(0), F.lit(around - 1))).otherwise(
+        F.array_distinct(F.transform(cells("lon", width), lambda x: F.pmod(x, F.lit(around))))
+    )
+    looking = places.withColumn("lat_cell", F.explode(cells("lat", F.lit(reach)))).withColumn("meridian", F.explode(meridians))
+    met = looking.join(sites, ["lat_cell", "meridian"])
+    centre = [(F.col(c) + 0.5) / cells_per_degree for c in ("lat_cell", "lon_cell")]
+    covered = met.where(distance_km(F.col("lat"), F.col("lon"), *centre) <= km)
+    return covered.groupBy("lat", "lon").agg(F.first("n").alias("n"), F.collect_list(F.struct("lat_cell", "lon_cell")).alias("sites")).select("n", "sites")
+
+
+def ambulance_post_sites(crashes: DataFrame, posts: int = 20, km: float = 20.0, cells_per_degree: int = 10) -> DataFrame:
+    """``rank, lat_cell, lon_cell, new_crashes, covered_share`` of the places for ambulance posts.
+
+    Each post stands where it covers most serious crashes that no earlier one covers; ties go
+    to the smallest cell. A crash is covered by a post at most ``km`` away. There are fewer
+    than ``posts`` where these cover all crashes. ``km`` must reach from a cell's centre to its
+    corners, so that every crash can be covered.
+    """
+    open_places = sites_in_reach(crashes, km, cells_per_degree).checkpoint()
+    total = open_places.agg(F.sum("n")).first()[0]
+    chosen: list[tuple[int, int, int]] = []
+    for _ in range(posts):
+        gains = open_places.select("n", F.inline("sites")).groupBy("lat_cell", "lon_cell").agg(F.sum("n").alias("new_crashes"))
+        best = gains.orderBy(F.desc("new_crashes"), "lat_cell", "lon_cell").first()
+        if best is None:
+            break
+        chosen.append(tuple(best))
+        site = F.struct(F.lit(best["lat_cell"]).alias("lat_cell"), F.lit(best["lon_cell"]).alias("lon_cell"))
+        open_places = open_places.where(~F.array_contains("sites", site))
+    rows = [(i + 1, *post) for i, post in enumerate(chosen)]
+    found = crashes.sparkSession.createDataFrame(rows, "rank bigint, lat_cell int, lon_cell int, new_crashes bigint")
+    so_far = F.sum("new_crashes").over(Window.orderBy("rank"))  # one row per post
+    return found.withColumn("covered_share", so_far / F.lit(total))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names); the tests compare
 # the Spark plans above with it.
 _CURRENT = "(SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_VERSION DESC) = 1)"

@@ -31,7 +31,7 @@ def test_top_lists_are_broadcast(spark, data_root):
 
 WRITING_OR_ITERATIVE = {
     "fixed_questions_batch", "dedupe_repeated_rows", "quarantine_bad_counts", "crash_profile_table",
-    "crash_case_files", "linked_crash_store", "public_person_release",
+    "ambulance_post_sites", "county_data_packs", "crash_report_history", "crash_case_files", "linked_crash_store", "public_person_release",
     "shared_vin_crash_components", "crash_hotspot_clusters", "fatality_risk_model", "injury_severity_model",
 }
 # Levels of a county's months are found by dynamic programming in a pandas function.

@@ -8,6 +8,7 @@ from crashlens import jobs
 from crashlens.plans import (
     counties,
     crash_reports,
+    drivers,
     fixed_questions,
     free_text,
     licences,
@@ -29,7 +30,7 @@ JOB_NAMES = {"analysis_report": "analysis_report_job"}
 def _reference_sql() -> dict[str, str]:
     out = {}
     modules = (
-        counties, crash_reports, fixed_questions, free_text, licences, linked_store, networks, persons, places, profiles, quality,
+        counties, crash_reports, drivers, fixed_questions, free_text, licences, linked_store, networks, persons, places, profiles, quality,
         release, report, tables, vehicles,
     )
     for mod in modules:
