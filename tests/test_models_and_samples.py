@@ -45,6 +45,14 @@ def test_injury_model_ranks_held_out_persons(spark, data_root, scratch):
     assert auc(scored, labels, "serious_probability") >= 0.70
 
 
+def test_training_rows_are_all_or_about_the_limit(spark):
+    rows = spark.range(20_000)
+    assert models.training_rows(rows, ["id"], 20_000).count() == 20_000
+    few = models.training_rows(rows, ["id"], 2_000)
+    assert 1_700 < few.count() < 2_300 and few.distinct().count() == few.count()
+    assert models.training_rows(rows.limit(0), ["id"], 5).count() == 0
+
+
 def test_hotspot_clusters_cover_every_located_crash(spark, data_root):
     crashes = spark.read.parquet(str(data_root / "sf0.01" / "crashes.parquet"))
     clusters = hotspots.crash_hotspot_clusters(crashes, k=8).collect()
