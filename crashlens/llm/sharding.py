@@ -4,18 +4,20 @@ Which shard gives how much to which is a minimum-cost flow from the sizes of the
 to the capacities of the new ones, solved for the shards as a whole. Each old shard then
 cuts its documents, largest first, at the byte counts of that plan: the first piece stays,
 the others move. A cut is a document's size and hash, so every row finds its new shard by
-itself, without a join, and only documents of changed shards are written again.
+itself, without a join. Shards lie in folders; only those that gain or lose a document are
+read and written again, and the others keep their files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crashlens.llm.tables import kept, part_starts, placed, read
+from crashlens.llm.tables import part_starts, placed, read
 from crashlens.session import job_folder
 
 
@@ -65,19 +67,21 @@ def even_capacities(total: int, shards: int) -> dict[int, int]:
     return {i: total * (i + 1) // shards - total * i // shards for i in range(shards)}
 
 
-def resharded(docs: DataFrame, old: Column, size: Column, id: str, shards: int) -> DataFrame:
+def resharded(docs: DataFrame, old: Column, size: Column, id: str, shards: int, slack: float = 0.0) -> DataFrame:
     """``docs`` with ``old_shard`` and its new ``shard`` from 0 to ``shards`` - 1.
 
     ``old`` tells where a row lies now (null: shard 0) and ``size`` its bytes (null: none).
-    The new shards hold equal bytes, up to about the size of a document. Rows with the same
-    ``id`` and size go to the same shard. Columns of ``docs`` with these names are replaced.
+    The new shards hold equal bytes, up to about the size of a document; with ``slack``, up to
+    that share more than equal ones, so that less has to move. Rows with the same ``id`` and
+    size go to the same shard. Columns of ``docs`` with these names are replaced.
     """
     old, size = F.coalesce(old.cast("int"), F.lit(0)), F.coalesce(size.cast("bigint"), F.lit(0))
     tie = F.xxhash64(id)
     narrow = docs.select(old.alias("old"), size.alias("size"), tie.alias("tie"))
     rows = placed(narrow, [F.col("old"), F.col("size").desc(), F.col("tie")], "shard-order")
     sizes = {r["old"]: r["bytes"] for r in rows.groupBy("old").agg(F.sum("size").alias("bytes")).collect()}
-    flow = cheapest_transfers(sizes, even_capacities(sum(sizes.values()), shards), lambda i, j: int(i != j))
+    capacities = {j: n + int(n * slack) for j, n in even_capacities(sum(sizes.values()), shards).items()}
+    flow = cheapest_transfers(sizes, capacities, lambda i, j: int(i != j))
 
     # The plan's pieces as byte ranges of the global order.
     ends, targets, at = [], [], 0
@@ -110,27 +114,60 @@ def resharded(docs: DataFrame, old: Column, size: Column, id: str, shards: int)
     return docs.withColumns({"old_shard": old, "shard": F.filter(options, reaches)[0]["shard"]})
 
 
-def write_shards(docs: DataFrame, folder: str, id: str, only_changed: bool) -> None:
-    """Write ``resharded`` rows to ``folder``, one subfolder for each shard.
+def write_shards(docs: DataFrame, folder: str, id: str) -> None:
+    """Write ``docs`` to ``folder``, one subfolder for each value of ``shard``.
 
-    With ``only_changed``, shards that neither gained nor lost a row are left out, as their
-    old files still hold. Rows lie in the order of ``id``; no shard has to fit into one task.
+    Rows lie in the order of a hash of ``id``; no shard has to fit into one task.
     """
-    if only_changed:
-        moved = docs.where(F.col("shard") != F.col("old_shard")).select(F.explode(F.array("old_shard", "shard")))
-        docs = docs.where(F.col("shard").isin([r[0] for r in moved.distinct().collect()]))
     order = ["shard", F.xxhash64(id)]
-    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.withColumn("at", F.monotonically_increasing_id()).write.partitionBy("shard").parquet(folder)
+    _write(docs.repartitionByRange(*order).sortWithinPartitions(*order), folder)
 
 
-def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows that ``write_shards`` wrote, with ``slot``, their place in the shard from 0.
+def _write(ordered: DataFrame, folder: str) -> None:
+    """Write rows that each task has in the order of ``shard``, with their place in the task."""
+    numbered = ordered.withColumn("at", F.monotonically_increasing_id())
+    numbered.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
 
-    ``schema`` is that of the rows written; a table without rows leaves no file to tell it.
+
+def _stored(spark: SparkSession, files: dict[int, str], schema: StructType) -> DataFrame:
+    """The rows of the shards in ``files``, with ``at`` as written."""
+    stored = StructType([*schema.fields, StructField("at", LongType())])
+    folders = {folder: [i for i, f in files.items() if f == folder] for folder in files.values()}
+    return reduce(
+        DataFrame.unionByName,
+        [spark.read.schema(stored).parquet(folder).where(F.col("shard").isin(held)) for folder, held in folders.items()],
+    )
+
+
+def reshard_files(
+    spark: SparkSession, files: dict[int, str], schema: StructType, folder: str, size: Column, id: str, shards: int, slack: float = 0.0
+) -> dict[int, str]:
+    """Move the rows of stored shards to ``shards`` shards, writing only the shards that change.
+
+    ``files`` maps each shard to the folder that ``write_shards`` wrote it to, and ``schema`` is
+    that of the rows written. Shards that gain or lose a row are written to ``folder``; returns
+    where each shard lies then. Old files stay as they are, so a failed run changes nothing.
+    ``size`` and ``slack`` are those of ``resharded``; without slack nearly every shard changes.
+    """
+    rows = _stored(spark, files, schema).drop("at")
+    moved = resharded(rows, F.col("shard"), size, id, shards, slack)
+    steps = moved.where("shard <> old_shard").select("old_shard", "shard").distinct().collect()
+    changed = sorted({i for step in steps for i in step})
+    if changed:
+        # An old shard's rows go to few new ones, so tasks write few files without a shuffle.
+        again = moved.where(F.col("old_shard").isin(changed)).drop("old_shard")
+        _write(again.sortWithinPartitions("shard"), folder)
+    kept_files = {i: f for i, f in files.items() if i < shards}
+    return kept_files | {i: folder for i in changed if i < shards}
+
+
+def read_shards(spark: SparkSession, files: dict[int, str], schema: StructType) -> DataFrame:
+    """The rows of the shards in ``files``, with ``slot``, their place in the shard from 0.
+
+    ``files`` maps shards to folders and ``schema`` is that of the rows written; a table
+    without rows leaves no file to tell it.
     """
-    rows = spark.read.schema(StructType([*schema.fields, StructField("at", LongType())])).parquet(folder)
-    part = F.shiftright("at", 33)
+    rows, part = _stored(spark, files, schema), F.shiftright("at", 33)
     pieces = rows.groupBy("shard", part.alias("part")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = pieces.select(
@@ -141,6 +178,11 @@ def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return found.withColumn("slot", F.col("at") + F.col("shift")).drop("of", "part", "shift", "at")
 
 
+def source_shard(source: Column, shards: int) -> Column:
+    """Where documents lie at first: each source whole in one shard."""
+    return F.coalesce(F.crc32(source.cast("binary")) % shards, F.lit(0)).cast("int")
+
+
 def documents_in_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` written to ``shards`` shards of equal bytes and read again.
 
@@ -148,26 +190,31 @@ def documents_in_shards(docs: DataFrame, shards: int) -> DataFrame:
     in place of columns with these names; others may have any.
     """
     size = F.coalesce(F.octet_length("doc.text"), F.lit(0)) + 1
-    old = F.crc32(F.col("doc.source").cast("binary")) % shards
+    old = source_shard(F.col("doc.source"), shards)
     moved = resharded(docs.select(F.struct("*").alias("doc")), old, size, "doc.doc_id", shards)
     folder = job_folder(docs.sparkSession, "llm/shards")
-    write_shards(moved, folder, "doc.doc_id", only_changed=False)
+    write_shards(moved, folder, "doc.doc_id")
     added = ["old_shard", "shard", "slot"]
     own = [F.col(f"doc.`{c}`") for c in docs.columns if c not in added]
-    return read_shards(docs.sparkSession, folder, moved.schema).select(*own, *added)
+    return read_shards(docs.sparkSession, dict.fromkeys(range(shards), folder), moved.schema).select(*own, *added)
 
 
-def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies after moving the corpus to eight shards of equal bytes."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", "source")
+def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Where each document lies after shards by source were made ones of equal bytes."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", source_shard(F.col("source"), shards).alias("shard"))
+    docs = docs.withColumn("first_shard", F.col("shard"))
+    first, second = job_folder(spark, "llm/shards"), job_folder(spark, "llm/shards")
+    write_shards(docs, first, "doc_id")
     text = F.coalesce(F.col("text"), F.lit(""))
-    return documents_in_shards(docs, shards=8).select(
+    size = F.octet_length(text) + 1
+    files = reshard_files(spark, dict.fromkeys(range(shards), first), docs.schema, second, size, "doc_id", shards)
+    return read_shards(spark, files, docs.schema).select(
         "doc_id",
-        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        size.cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "old_shard",
+        F.col("first_shard").alias("old_shard"),
     )

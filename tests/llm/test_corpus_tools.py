@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.language import in_known_language, learn_languages, least_known_share, with_language
 from crashlens.llm.mixing import mixed
-from crashlens.llm.sharding import cheapest_transfers, documents_in_shards
+from crashlens.llm.sharding import cheapest_transfers, documents_in_shards, read_shards, reshard_files, write_shards
 from crashlens.llm.simhash import without_near_copies
 from crashlens.llm.toxicity import chain_marginals, learn_toxicity, with_toxicity
 from crashlens.llm.warc import parse_records, read_bundles, read_frame, read_seek_table, write_bundles
@@ -38,6 +38,27 @@ def test_shards_hold_equal_bytes_and_every_row(spark):
     assert documents_in_shards(spark.createDataFrame([], DOCS), shards=4).count() == 0
 
 
+def test_only_changed_shards_are_written_again(spark, scratch):
+    # Shard 0 is far too large, shard 1 has room, shards 2 and 3 are full.
+    texts = [(i, "x" * 99, shard) for i, shard in enumerate([0] * 60 + [1] * 20 + [2] * 40 + [3] * 40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, shard int")
+    write_shards(docs, f"{scratch}/first", "doc_id")
+    first, size = dict.fromkeys(range(4), f"{scratch}/first"), F.octet_length("text") + 1
+    files = reshard_files(spark, first, docs.schema, f"{scratch}/second", size, "doc_id", 4, slack=0.05)
+    assert files == {0: f"{scratch}/second", 1: f"{scratch}/second", 2: f"{scratch}/first", 3: f"{scratch}/first"}
+    got = read_shards(spark, files, docs.schema).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == [t[:2] for t in texts]
+    assert all(r["shard"] == texts[r["doc_id"]][2] for r in got if r["doc_id"] >= 60)
+    for shard, least in enumerate([38, 38, 40, 40]):
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and least <= len(slots) <= 42
+
+    # Two shards fewer, then nothing to do.
+    fewer = reshard_files(spark, files, docs.schema, f"{scratch}/third", size, "doc_id", 2, slack=0.05)
+    assert set(fewer) == {0, 1} and read_shards(spark, fewer, docs.schema).count() == len(texts)
+    assert reshard_files(spark, fewer, docs.schema, f"{scratch}/fourth", size, "doc_id", 2, slack=0.2) == fewer
+
+
 def test_shortages_go_to_siblings_first(spark):
     # Web has ten tokens of English news and plenty else; books have plenty.
     rows = [(i, "one two", "en", "news", "", 0) for i in range(5)] + [(10 + i, "a b", "en", "blog", "", 0) for i in range(500)]
