@@ -33,6 +33,13 @@ def unsigned_number(col: ColumnOrName) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def driving_age_band(col: ColumnOrName) -> Column:
+    """``14-20``, ``21-34``, ``35-54`` or ``55+`` for trimmed digits in that range, else ``unknown``."""
+    years = F.regexp_extract(_c(col), _DIGITS, 1).try_cast("double")  # digits of any length
+    bands = F.when(years.between(14, 20), "14-20").when(years.between(21, 34), "21-34").when(years.between(35, 54), "35-54")
+    return bands.when(years >= 55, "55+").otherwise("unknown")
+
+
 def count_or_zero(col: ColumnOrName) -> Column:
     """The count value, with unreadable text and NULL adding 0."""
     return F.coalesce(whole_number(col), F.lit(0).cast("bigint"))

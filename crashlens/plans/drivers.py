@@ -2,22 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.values import share, unsigned_number
-
-#: Ages from and to which a driver belongs to a band; all others are ``unknown``.
-AGE_BANDS = {"14-20": (14, 20), "21-34": (21, 34), "35-54": (35, 54), "55+": (55, None)}
-
-
-def age_band(age: Column) -> Column:
-    years, band = unsigned_number(age), F.lit("unknown")
-    for name, (youngest, oldest) in AGE_BANDS.items():
-        inside = years >= youngest if oldest is None else years.between(youngest, oldest)
-        band = F.when(inside, name).otherwise(band)
-    return band
-
+from crashlens.functions.values import driving_age_band, share
 
 def driver_fault_ratios(units: DataFrame, persons: DataFrame) -> DataFrame:
     """``age_band, gender, at_fault, not_at_fault, fault_ratio`` of drivers in two-vehicle crashes.
@@ -35,7 +23,7 @@ def driver_fault_ratios(units: DataFrame, persons: DataFrame) -> DataFrame:
     ).where("n_units = 2 AND n_cited = 1")
 
     people = persons.where(F.col("PRSN_TYPE_ID").startswith("DRIVER"))
-    driver = F.struct(age_band(F.col("PRSN_AGE")).alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender"))
+    driver = F.struct(driving_age_band("PRSN_AGE").alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender"))
     drivers = people.groupBy("CRASH_ID", "UNIT_NBR").agg(
         F.min("PRSN_NBR").alias("first"), F.max("PRSN_NBR").alias("last"), F.min(driver).alias("driver")
     ).where(F.col("first") == F.col("last"))

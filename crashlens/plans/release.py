@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.values import upper_trim
+from crashlens.functions.values import driving_age_band, upper_trim
 from crashlens.operators.versions import latest_reports
 
 DESCRIBING = ["crash_year", "county", "age_band", "gender", "ethnicity"]
 
 
-def age_band(age: str) -> Column:
-    """``14-20``, ``21-34``, ``35-54`` or ``55+`` for trimmed digits in that range, else ``unknown``."""
-    years = F.regexp_extract(age, r"^\s*([0-9]+)\s*$", 1).try_cast("double")  # of any length
-    bands = F.when(years.between(14, 20), "14-20").when(years.between(21, 34), "21-34").when(years.between(35, 54), "35-54")
-    return bands.when(years >= 55, "55+").otherwise("unknown")
-
-
 def public_person_release(persons: DataFrame, crashes: DataFrame, least: int = 5) -> DataFrame:
     """``crash_year, county, age_band, gender, ethnicity, severity``: a row for each distinct person row.
 
@@ -30,7 +23,7 @@ def public_person_release(persons: DataFrame, crashes: DataFrame, least: int = 5
     reports = latest_reports(crashes.select("CRASH_ID", "RPT_VERSION", "CRASH_TS", "CNTY_NAME"), ["CRASH_TS", "CNTY_NAME"])
     where = reports.select("CRASH_ID", F.year("CRASH_TS").alias("crash_year"), upper_trim("CNTY_NAME").alias("county"))
     rows = persons.distinct().join(where, "CRASH_ID", "left").select(
-        "crash_year", "county", age_band("PRSN_AGE").alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender"),
+        "crash_year", "county", driving_age_band("PRSN_AGE").alias("age_band"), F.col("PRSN_GNDR_ID").alias("gender"),
         F.col("PRSN_ETHNICITY_ID").alias("ethnicity"), F.col("PRSN_INJRY_SEV_ID").alias("severity"),
     )
     groups = rows.groupBy(*DESCRIBING).agg(F.count("*").alias("n"))

@@ -25,6 +25,7 @@ def county_data_packs(tables: Mapping[str, DataFrame], output: str) -> DataFrame
         # Ranges hold about as many rows each, so a large county is written by several tasks.
         spread = rows.repartitionByRange("county", F.xxhash64(*[table[c] for c in table.columns]))
         writer = spread.withColumn("table_name", F.lit(name)).write.mode("append" if i else "overwrite")
-        writer.partitionBy("county", "table_name").parquet(packs)
+        # Whatever the session's overwrite mode, packs of counties without records any more go too.
+        writer.option("partitionOverwriteMode", "static").partitionBy("county", "table_name").parquet(packs)
     written = latest.sparkSession.read.schema("county string, table_name string").parquet(packs)
     return written.groupBy("county", "table_name").agg(F.count("*").alias("rows_written"))
