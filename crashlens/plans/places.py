@@ -51,7 +51,8 @@ def secondary_crashes(crashes: DataFrame, hours: float = 2.0, km: float = 3.0) -
     for a in axes:
         touched = F.sequence(F.floor((F.col(a) - km) / side), F.floor((F.col(a) + km) / side))
         earlier = earlier.withColumn(f"cell_{a}", F.explode(touched))
-    pairs = later.join(earlier.drop(*axes), ["slot", *[f"cell_{a}" for a in axes]])
+    # Compressed files look small to Spark, which would then send all crashes to every machine.
+    pairs = later.join(earlier.drop(*axes).hint("merge"), ["slot", *[f"cell_{a}" for a in axes]])
     gap, apart = F.col("t") - F.col("first_t"), distance_km(*map(F.col, ("LATITUDE", "LONGITUDE", "first_lat", "first_lon")))
     near = pairs.where((gap > 0) & (gap <= span)).withColumn("km", apart).where(F.col("km") <= km)
     primary = near.groupBy("CRASH_ID").agg(F.min(F.struct(gap.alias("gap"), "km", "first_id")).alias("p"))

@@ -69,3 +69,8 @@ def test_the_ten_answers_share_their_scans(spark, data_root, monkeypatch):
     scans = [line for line in text.splitlines() if "FileScan" in line]
     assert sum("/primary_person.parquet" in line for line in scans) == 3
     assert sum("/units.parquet" in line for line in scans) == 5
+
+
+# Small files can hold many rows, so their size must not have a whole table sent to every machine.
+def test_crashes_meet_earlier_ones_without_a_broadcast(spark, data_root):
+    assert "BroadcastExchange" not in plan_text(jobs.secondary_crashes(spark, str(data_root / "sf0.001")))
