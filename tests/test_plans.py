@@ -74,3 +74,10 @@ def test_the_ten_answers_share_their_scans(spark, data_root, monkeypatch):
 # Small files can hold many rows, so their size must not have a whole table sent to every machine.
 def test_crashes_meet_earlier_ones_without_a_broadcast(spark, data_root):
     assert "BroadcastExchange" not in plan_text(jobs.secondary_crashes(spark, str(data_root / "sf0.001")))
+
+
+def test_written_rows_meet_their_source_without_a_broadcast(spark, data_root):
+    from crashlens.sources.extracts import matching_rows
+
+    charges = spark.read.parquet(str(data_root / "sf0.001" / "charges.parquet"))
+    assert "BroadcastExchange" not in plan_text(matching_rows(charges, charges))
