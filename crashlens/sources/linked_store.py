@@ -46,7 +46,8 @@ def linked_crash_store(tables: Mapping[str, DataFrame], store: str, fmt: str = "
         else:
             parents = checked[parent].where("linked").select(*[F.col(f"r.{k}").alias(k) for k in key]).distinct()
             same = reduce(lambda a, b: a & b, [F.col(f"r.{k}") == F.col(k) for k in key])
-            rows = rows.join(parents.withColumn("found", F.lit(True)), same, "left")
+            # Compressed files look small to Spark, which would then send all parents to every machine.
+            rows = rows.join(parents.withColumn("found", F.lit(True)).hint("merge"), same, "left")
             rows = rows.select("r", "copies", F.col("found").isNotNull().alias("linked"))
         rows = checked[name] = rows.checkpoint()
         counts = [c for c in COUNTS if c in columns]

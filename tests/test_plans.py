@@ -81,3 +81,14 @@ def test_written_rows_meet_their_source_without_a_broadcast(spark, data_root):
 
     charges = spark.read.parquet(str(data_root / "sf0.001" / "charges.parquet"))
     assert "BroadcastExchange" not in plan_text(matching_rows(charges, charges))
+
+
+def test_rows_meet_their_parents_without_a_broadcast(spark, data_root, scratch, monkeypatch):
+    from crashlens.sources.linked_store import linked_crash_store
+    from crashlens.sources.tables import CrashTables
+
+    frame = type(spark.range(0))
+    plans, store = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(plan_text(df)) or store(df, *a, **k))
+    linked_crash_store(CrashTables(spark, str(data_root / "sf0.001")), scratch)
+    assert len(plans) == 7 and "BroadcastExchange" not in "".join(plans)
