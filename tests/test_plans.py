@@ -92,3 +92,12 @@ def test_rows_meet_their_parents_without_a_broadcast(spark, data_root, scratch,
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(plan_text(df)) or store(df, *a, **k))
     linked_crash_store(CrashTables(spark, str(data_root / "sf0.001")), scratch)
     assert len(plans) == 7 and "BroadcastExchange" not in "".join(plans)
+
+
+def test_model_features_meet_without_a_broadcast(spark, data_root):
+    from crashlens.plans import models
+    from crashlens.sources.tables import CrashTables
+
+    t = CrashTables(spark, str(data_root / "sf0.001"))
+    assert "BroadcastExchange" not in plan_text(models.unit_fatality_frame(t.units, t.primary_person, t.crashes))
+    assert "BroadcastExchange" not in plan_text(models.person_injury_frame(t.primary_person, t.units, t.crashes))
