@@ -53,6 +53,12 @@ def test_training_rows_are_all_or_about_the_limit(spark):
     assert models.training_rows(rows.limit(0), ["id"], 5).count() == 0
 
 
+def test_training_rows_come_in_partitions_of_bounded_size(spark):
+    rows = models.training_rows(spark.range(0, 1_000_000, numPartitions=4), ["id"], 1_000_000)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 1.1 * models.PARTITION_ROWS
+
+
 def test_hotspot_clusters_cover_every_located_crash(spark, data_root):
     crashes = spark.read.parquet(str(data_root / "sf0.01" / "crashes.parquet"))
     clusters = hotspots.crash_hotspot_clusters(crashes, k=8).collect()
