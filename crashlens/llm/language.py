@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.samples import held_out, sample_ids
+from crashlens.llm.samples import held_out
 from crashlens.llm.tables import read
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -36,19 +36,20 @@ class LanguageModel(NamedTuple):
     seen: np.ndarray
 
 
-def learn_languages(docs: DataFrame, training_docs: int = 5000, vocabulary: int = 100_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``training_docs`` documents of each language.
+def learn_languages(docs: DataFrame, vocabulary: int = 100_000) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of all ``docs``.
 
     Rows without a text or language are ignored. The model holds the commonest words of each
     language, and their n-grams: an equal share of ``vocabulary`` pairs of word and language
     for each, and what some languages leave for the others.
     """
     labelled = docs.where("lang is not null and text is not null")
-    ids = sample_ids(labelled.select("doc_id", "lang"), "lang", training_docs).select("doc_id").distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = labelled.join(ids, "doc_id", "left_semi").select("lang", words.alias("word")).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
+    ranked = labelled.select("lang", words.alias("word")).groupBy("lang", "word").count()
+    # The commonest words of each part of a language come first, so no task ranks all its words.
+    for part in (["lang", F.pmod(F.xxhash64("word"), F.lit(32))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(F.desc("count"), "word"))
+        ranked = ranked.withColumn("rank", rank).where(F.col("rank") <= vocabulary)
     common = ranked.orderBy("rank", "lang").limit(vocabulary).select("lang", "word", "count").collect()
 
     languages = sorted({r["lang"] for r in common})
@@ -130,21 +131,19 @@ def known_share(text: str, language: str, model: LanguageModel) -> float:
     return float(model.seen[rows, model.languages.index(language)].sum() + 2) / (len(words) + 2)
 
 
-def least_known_share(docs: DataFrame, model: LanguageModel, sample: int = 1000) -> float:
+def least_known_share(docs: DataFrame, model: LanguageModel) -> float:
     """Half the known share that 99 % of labelled ``docs`` reach; 0 if there are none.
 
-    ``docs`` should not be those that ``model`` was learned from. About ``sample`` of each
-    language are measured.
+    ``docs`` should not be those that ``model`` was learned from. All of them are measured.
     """
     labelled = docs.where(F.col("lang").isin(model.languages) & F.col("text").isNotNull())
-    ids = sample_ids(labelled.select("doc_id", "lang"), "lang", sample).select("doc_id").distinct()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["text"].to_pylist(), batch["lang"].to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array([known_share(*pair, model) for pair in pairs], pa.float64())], ["share"])
 
-    shares = labelled.join(ids, "doc_id", "left_semi").select("text", "lang").mapInArrow(measure, "share double")
+    shares = labelled.select("text", "lang").mapInArrow(measure, "share double")
     return (shares.agg(F.percentile_approx("share", 0.01)).first()[0] or 0.0) / 2
 
 

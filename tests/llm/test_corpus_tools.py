@@ -112,6 +112,18 @@ def test_texts_in_no_learned_language_go(spark):
     assert least_known_share(docs.limit(0), model) == 0
 
 
+def test_languages_are_learned_and_measured_on_all_documents(spark):
+    # Made-up words, one for each document, that no other document has.
+    own = F.translate(F.format_string("%05d", F.col("id")), "0123456789", "abcdefghij")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), own.alias("text"), F.lit("aa").alias("lang"))
+    model = learn_languages(docs)
+    assert len(model.words) == 12_000
+    # Of 4000 texts, 40 have from 1 to 40 unknown words beside a known one.
+    unknown = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.col("doc_id") + 1), lambda i: F.concat(F.lit("z"), F.translate(i.cast("string"), "0123456789", "abcdefghij"))))
+    text = F.when(F.col("doc_id") < 40, F.concat_ws(" ", "text", unknown)).otherwise(F.col("text"))
+    assert least_known_share(docs.where("doc_id < 4000").withColumn("text", text), model) == 3 / 4 / 2
+
+
 def test_chain_marginals_equal_those_of_all_taggings():
     rng = np.random.default_rng(2)
     scores, moves = rng.normal(size=(1, 7)), rng.normal(size=(2, 2))
