@@ -21,7 +21,8 @@ def county_data_packs(tables: Mapping[str, DataFrame], output: str) -> DataFrame
     counties = latest.select("reported", F.nullif(upper_trim("named"), F.lit("")).alias("county"))
     packs = f"{output}/packs"
     for i, (name, table) in enumerate(tables.items()):
-        rows = table.join(counties, table["CRASH_ID"] == counties["reported"], "left").drop("reported")
+        # A hash join leaves the tables' long rows unsorted, so they are not spilled on the way.
+        rows = table.join(counties.hint("shuffle_hash"), table["CRASH_ID"] == counties["reported"], "left").drop("reported")
         # Ranges hold about as many rows each, so a large county is written by several tasks.
         spread = rows.repartitionByRange("county", F.xxhash64(*[table[c] for c in table.columns]))
         writer = spread.withColumn("table_name", F.lit(name)).write.mode("append" if i else "overwrite")

@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
+from crashlens.plans import models
 from crashlens.plans.fixed_questions import QUESTIONS
+from crashlens.plans.places import secondary_crashes
+from crashlens.sources.county_packs import county_data_packs
+from crashlens.sources.extracts import matching_rows
+from crashlens.sources.linked_store import linked_crash_store
+from crashlens.sources.tables import ALL_TABLES, CrashTables
+from tests.tables import table
+from tests.test_case_work import reports
 
 
 def plan_text(df) -> str:
@@ -71,33 +79,42 @@ def test_the_ten_answers_share_their_scans(spark, data_root, monkeypatch):
     assert sum("/units.parquet" in line for line in scans) == 5
 
 
-# Small files can hold many rows, so their size must not have a whole table sent to every machine.
-def test_crashes_meet_earlier_ones_without_a_broadcast(spark, data_root):
-    assert "BroadcastExchange" not in plan_text(jobs.secondary_crashes(spark, str(data_root / "sf0.001")))
+@pytest.fixture()
+def small_files(spark, scratch):
+    """All crash tables with a made-up row each, in files so small that Spark would broadcast any of them."""
+    for name in ALL_TABLES:
+        rows = [{"CRASH_ID": 1}]
+        crashes = reports(spark, rows).selectExpr("*", "CRASH_TS as SUBMIT_TS")
+        (crashes if name == "crashes" else table(spark, name, rows)).write.parquet(f"{scratch}/{name}.parquet")
+    return CrashTables(spark, scratch)
 
 
-def test_written_rows_meet_their_source_without_a_broadcast(spark, data_root):
-    from crashlens.sources.extracts import matching_rows
+# Small files can hold many rows, so their size must not have a whole table sent to every machine.
+def test_crashes_meet_earlier_ones_without_a_broadcast(small_files):
+    assert "BroadcastExchange" not in plan_text(secondary_crashes(small_files.crashes))
 
-    charges = spark.read.parquet(str(data_root / "sf0.001" / "charges.parquet"))
-    assert "BroadcastExchange" not in plan_text(matching_rows(charges, charges))
 
+def test_written_rows_meet_their_source_without_a_broadcast(small_files):
+    assert "BroadcastExchange" not in plan_text(matching_rows(small_files.charges, small_files.charges))
 
-def test_rows_meet_their_parents_without_a_broadcast(spark, data_root, scratch, monkeypatch):
-    from crashlens.sources.linked_store import linked_crash_store
-    from crashlens.sources.tables import CrashTables
 
+def test_rows_meet_their_parents_without_a_broadcast(spark, small_files, scratch, monkeypatch):
     frame = type(spark.range(0))
     plans, store = [], frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(plan_text(df)) or store(df, *a, **k))
-    linked_crash_store(CrashTables(spark, str(data_root / "sf0.001")), scratch)
+    linked_crash_store(small_files, f"{scratch}/store")
     assert len(plans) == 7 and "BroadcastExchange" not in "".join(plans)
 
 
-def test_model_features_meet_without_a_broadcast(spark, data_root):
-    from crashlens.plans import models
-    from crashlens.sources.tables import CrashTables
-
-    t = CrashTables(spark, str(data_root / "sf0.001"))
+def test_model_features_meet_without_a_broadcast(small_files):
+    t = small_files
     assert "BroadcastExchange" not in plan_text(models.unit_fatality_frame(t.units, t.primary_person, t.crashes))
     assert "BroadcastExchange" not in plan_text(models.person_injury_frame(t.primary_person, t.units, t.crashes))
+
+
+def test_rows_of_county_packs_are_not_sorted_to_find_their_county(spark, small_files, scratch, monkeypatch):
+    frame = type(spark.range(0))
+    plans, deal = [], frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *a: plans.append(plan_text(df)) or deal(df, *a))
+    county_data_packs({name: small_files[name] for name in ALL_TABLES}, f"{scratch}/out")
+    assert len(plans) == 7 and all("ShuffledHashJoin" in p and "SortMergeJoin" not in p and "BroadcastExchange" not in p for p in plans)
